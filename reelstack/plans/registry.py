@@ -2,7 +2,14 @@
 
 from __future__ import annotations
 
-from reelstack.plans import catalog_jobs, feature_jobs, ratings_jobs
+from reelstack.plans import (
+    catalog_jobs,
+    eval_jobs,
+    feature_jobs,
+    graph_jobs,
+    ratings_jobs,
+    split_jobs,
+)
 
 JOBS = {
     "ratings_clean_table": ratings_jobs.ratings_clean_table,
@@ -31,4 +38,29 @@ JOBS = {
     "favourite_genre_slots": feature_jobs.favourite_genre_slots,
     "ctr_numeric_features": feature_jobs.ctr_numeric_features,
     "user_genre_preferences": feature_jobs.user_genre_preferences,
+    "rating_sample": split_jobs.rating_sample,
+    "time_quantile_boundary": split_jobs.time_quantile_boundary,
+    "time_split_exact": split_jobs.time_split_exact,
+    "leakfree_movie_stats": split_jobs.leakfree_movie_stats,
+    "training_sample_job": split_jobs.training_sample_job,
+    "liked_item_sequences": graph_jobs.liked_item_sequences,
+    "transition_edges": graph_jobs.transition_edges,
+    "walk_start_distribution": graph_jobs.walk_start_distribution,
+    "random_walks": graph_jobs.random_walks,
+    "item2vec_vectors": graph_jobs.item2vec_vectors,
+    "deepwalk_vectors": graph_jobs.deepwalk_vectors,
+    "user_vector_sums": graph_jobs.user_vector_sums,
+    "embedding_job": graph_jobs.embedding_job,
+    "similar_movies": graph_jobs.similar_movies,
+    "lsh_buckets": graph_jobs.lsh_buckets,
+    "approx_nearest_movies": graph_jobs.approx_nearest_movies,
+    "embedding_text_export": graph_jobs.embedding_text_export,
+    "history_pooled_vectors": graph_jobs.history_pooled_vectors,
+    "fm_interaction_terms": graph_jobs.fm_interaction_terms,
+    "movie_user_dot_scores": graph_jobs.movie_user_dot_scores,
+    "binary_eval_metrics": eval_jobs.binary_eval_metrics,
+    "pr_auc_thresholds": eval_jobs.pr_auc_thresholds,
+    "prediction_report": eval_jobs.prediction_report,
+    "ctr_categorical_indices": eval_jobs.ctr_categorical_indices,
+    "hashed_cross_feature": eval_jobs.hashed_cross_feature,
 }
