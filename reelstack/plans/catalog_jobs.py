@@ -19,7 +19,7 @@ def movie_catalog_load_job(spark: SparkSession, tables_dir: str, out_path: str)
 
 
 def movie_catalog_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return movie_catalog_load_job(spark, tables_dir, job_dir(spark, "movie_catalog"))
+    return movie_catalog_load_job(spark, tables_dir, job_dir(spark, "movie_catalog", tables_dir))
 
 
 def movie_rating_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,4 +88,4 @@ def movie_rating_encoders_job(spark: SparkSession, tables_dir: str, model_path:
 
 
 def movie_rating_encoders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return movie_rating_encoders_job(spark, tables_dir, job_dir(spark, "movie_rating_encoders"))
+    return movie_rating_encoders_job(spark, tables_dir, job_dir(spark, "movie_rating_encoders", tables_dir))

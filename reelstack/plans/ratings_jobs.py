@@ -23,7 +23,7 @@ def ratings_clean_table_job(
 
 
 def ratings_clean_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    root = job_dir(spark, "ratings_clean_table")
+    root = job_dir(spark, "ratings_clean_table", tables_dir)
     return ratings_clean_table_job(spark, tables_dir, f"{root}/clean", f"{root}/quarantine")
 
 
@@ -47,3 +47,25 @@ def user_rating_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def most_rated_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.most_rated_movies(load_valid(spark, tables_dir), tables.read_movies(spark, tables_dir))
+
+
+def ratings_file_ingest_job(
+    spark: SparkSession, tables_dir: str, ratings_path: str, quarantine_path: str, counts_path: str
+) -> DataFrame:
+    """Parse the landed lines once, write valid ratings, quarantined lines and
+    per-file counts, and return the valid ratings as written."""
+    from reelstack.sources import rating_files as RF
+    from reelstack.session import cut_lineage
+
+    classified = cut_lineage(RF.classify_lines(tables.read_rating_files(spark, tables_dir)))
+    write_table(RF.valid_rows(classified), ratings_path)
+    write_table(RF.quarantine_rows(classified), quarantine_path)
+    write_table(RF.file_counts(classified), counts_path)
+    return spark.read.parquet(ratings_path)
+
+
+def ratings_file_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = job_dir(spark, "ratings_file_ingest", tables_dir)
+    return ratings_file_ingest_job(
+        spark, tables_dir, f"{root}/ratings", f"{root}/quarantine", f"{root}/file_counts"
+    )

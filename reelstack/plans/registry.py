@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from reelstack.plans import (
     catalog_jobs,
+    ctr_jobs,
     eval_jobs,
     feature_jobs,
     graph_jobs,
     ratings_jobs,
     split_jobs,
+    stream_jobs,
 )
 
 JOBS = {
@@ -63,4 +65,10 @@ JOBS = {
     "prediction_report": eval_jobs.prediction_report,
     "ctr_categorical_indices": eval_jobs.ctr_categorical_indices,
     "hashed_cross_feature": eval_jobs.hashed_cross_feature,
+    "stream_batch_word_counts": stream_jobs.stream_batch_word_counts,
+    "stream_total_word_counts": stream_jobs.stream_total_word_counts,
+    "ratings_file_ingest": ratings_jobs.ratings_file_ingest,
+    "ctr_wide_deep": ctr_jobs.ctr_wide_deep,
+    "ctr_deepfm_pairwise": ctr_jobs.ctr_deepfm_pairwise,
+    "ctr_deepfm_pooled": ctr_jobs.ctr_deepfm_pooled,
 }

@@ -8,6 +8,8 @@ under ``spark.reelstack.output.dir`` when that is set.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "spark.reelstack.output.dir"
@@ -81,9 +83,15 @@ def output_root(spark: SparkSession) -> str:
     return ensure_checkpoint_dir(spark).rstrip("/") + "/reelstack-output"
 
 
-def job_dir(spark: SparkSession, name: str) -> str:
-    """A stable per-job folder so a rerun replaces the previous output."""
-    return f"{output_root(spark)}/{name}"
+def job_dir(spark: SparkSession, name: str, source: str | None = None) -> str:
+    """A stable per-job folder, keyed by the input folder when given, so a
+    rerun on the same input replaces (or resumes) the previous output and
+    runs on other inputs never mix."""
+    base = f"{output_root(spark)}/{name}"
+    if source is None:
+        return base
+    key = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    return f"{base}/src={key}"
 
 
 def cut_lineage(df: DataFrame, eager: bool = True) -> DataFrame:
