@@ -163,31 +163,25 @@ def exact_quantile_buckets(
     smallest value with at least i/num_buckets of the rows at or below it;
     equal splits merge; the bucket is the number of distinct splits <= value.
 
-    Works on the value histogram (one row per distinct value), so no single
-    task ever sees the raw rows.
+    Works on the value histogram (one row per distinct value): a value is a
+    split when its cumulative share crosses at least one level, and its bucket
+    is the running count of splits. The small bucket table joins back on the
+    value, so no task ever sees more than the histogram.
     """
+    b = num_buckets
     hist = df.groupBy(value_col).agg(F.count(F.lit(1)).alias("_n"))
     n = hist.select(F.sum("_n")).scalar()
-    # The histogram has one row per distinct value, far fewer than the rows.
-    w = Window.orderBy(value_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = hist.withColumn("_cum", F.sum("_n").over(w))
-    levels = F.sequence(F.lit(1), F.lit(num_buckets - 1))
-    # Each distinct value covers the levels i with prev_cum*B < i*n <= cum*B.
+    # One row per distinct value, far fewer than the rows.
+    upto = Window.orderBy(value_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cum = hist.withColumn("_cum", F.sum("_n").over(upto))
     prev = F.col("_cum") - F.col("_n")
-    covered = F.filter(
-        levels,
-        lambda i: (prev * num_buckets < i.cast("bigint") * n)
-        & (i.cast("bigint") * n <= F.col("_cum") * num_buckets),
-    )
-    splits = cum.where(F.size(covered) > 0).select(
-        F.array_sort(F.collect_set(value_col)).alias("s")
-    ).scalar()
-    return df.withColumn(
-        out_col,
-        F.size(F.filter(F.coalesce(splits, F.array()), lambda s: s <= F.col(value_col))).cast(
-            "int"
-        ),
+    top_level = F.least(F.floor(F.col("_cum") * F.lit(b) / n), F.lit(b - 1))
+    first_level = F.floor(prev * F.lit(b) / n) + F.lit(1)
+    flagged = cum.withColumn("_split", F.when(top_level >= first_level, 1).otherwise(0))
+    buckets = flagged.select(
+        value_col, F.sum("_split").over(upto).cast("int").alias(out_col)
     )
+    return df.join(buckets, value_col, "left")
 
 
 def min_max_scaled(df: DataFrame, value_col: str, out_col: str) -> DataFrame:

@@ -36,6 +36,12 @@ def _norm(v):
 
 
 def rows_of(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
+    df = df.copy()
+    for c in columns:
+        if isinstance(df[c].dtype, pd.DatetimeTZDtype):
+            df[c] = df[c].dt.tz_convert("UTC").dt.tz_localize(None)
+        elif str(df[c].dtype).startswith("datetime64"):
+            df[c] = df[c].astype("datetime64[us]")
     out = []
     for rec in df[columns].itertuples(index=False, name=None):
         out.append(tuple(_norm(v) for v in rec))
