@@ -82,7 +82,7 @@ def round_half_even_binary(x: str | Column, digits: int = 2) -> Column:
 def rank_by_frequency(tokens: Column) -> Column:
     """Distinct tokens of an array ranked by count descending, ties by first
     appearance; returns the ranked array of tokens."""
-    ranked = F.array_sort(
+    ranked = F.sort_array(
         F.transform(
             F.array_distinct(tokens),
             lambda t: F.struct(

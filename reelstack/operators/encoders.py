@@ -59,7 +59,7 @@ def sorted_vocabulary(movies: DataFrame) -> list[str]:
     """The alphabetical genre vocabulary as a Python list (bounded size)."""
     row = (
         movies.select(F.explode(genre_tokens("genres")).alias("g"))
-        .agg(F.array_sort(F.collect_set("g")).alias("v"))
+        .agg(F.sort_array(F.collect_set("g")).alias("v"))
         .first()
     )
     return _check_vocabulary(list(row["v"] or []))
@@ -107,7 +107,7 @@ def genre_string_index(movies: DataFrame, model: StringIndexerModel) -> DataFram
 def _indices_of(tokens: F.Column, labels: list[str]) -> F.Column:
     lab = F.array(*[F.lit(x) for x in labels]) if labels else F.array().cast("array<string>")
     idx = F.transform(tokens, lambda t: (F.array_position(lab, t) - 1).cast("int"))
-    return F.array_sort(F.array_distinct(F.filter(idx, lambda i: i >= 0)))
+    return F.sort_array(F.array_distinct(F.filter(idx, lambda i: i >= 0)))
 
 
 def movie_genre_multihot(movies: DataFrame, model: StringIndexerModel) -> DataFrame:

@@ -21,6 +21,7 @@ in two skew-proof steps:
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -37,11 +38,18 @@ def ordered_positions(
     order: list[str] = HISTORY_ORDER,
     time_col: str = "timestamp",
     block_seconds: int = DEFAULT_BLOCK_SECONDS,
+    counts_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``_pos``: the 0-based position of each row within its group in the
-    given order (``order`` must start with ``time_col`` and be total)."""
-    d = df.withColumn("_blk", F.floor(F.col(time_col) / F.lit(block_seconds)))
-    counts = d.groupBy(group, "_blk").agg(F.count(F.lit(1)).alias("_bn"))
+    given order (``order`` must start with ``time_col`` and be total).
+
+    ``counts_from`` may name a cheaper frame with the same (group, time) rows,
+    such as the input before dimension joins, so that its exchange is reused.
+    """
+    blk = F.floor(F.col(time_col) / F.lit(block_seconds))
+    d = df.withColumn("_blk", blk)
+    base = (counts_from if counts_from is not None else df).select(group, blk.alias("_blk"))
+    counts = base.groupBy(group, "_blk").agg(F.count(F.lit(1)).alias("_bn"))
     before = Window.partitionBy(group).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
         group, "_blk", F.coalesce(F.sum("_bn").over(before), F.lit(0)).alias("_boff")
@@ -53,19 +61,54 @@ def ordered_positions(
     ).drop("_boff", "_blk")
 
 
+@dataclass(frozen=True)
+class TrailingWindows:
+    """Windows over one (group, chunk) partition in position order.
+
+    ``frame`` holds the up to ``size`` rows before the current one;
+    ``running`` every row up to and including it; ``reverse_running`` every
+    row from it to the chunk end; ``ordered`` is for ``lag``.
+    """
+
+    frame: WindowSpec
+    running: WindowSpec
+    reverse_running: WindowSpec
+    ordered: WindowSpec
+    size: int
+
+
+def frame_total(running_col: str, tw: TrailingWindows) -> Column:
+    """Sum over the frame from an inclusive running sum: the running value of
+    the previous row minus that of the row just before the frame. O(1) per
+    row, and exact for sums that are exact in their type."""
+    ahead = F.coalesce(F.lag(F.col(running_col), 1).over(tw.ordered), F.lit(0))
+    behind = F.coalesce(F.lag(F.col(running_col), tw.size + 1).over(tw.ordered), F.lit(0))
+    return ahead - behind
+
+
+def frame_start_value(col: str, tw: TrailingWindows) -> Column:
+    """Value of ``col`` at the frame's first row."""
+    return F.coalesce(
+        F.lag(F.col(col), tw.size).over(tw.ordered), F.first(F.col(col)).over(tw.running)
+    )
+
+
 def with_trailing(
     df: DataFrame,
-    features: Callable[[WindowSpec], list[Column]],
+    features: Callable[[WindowSpec], list[Column]] | None = None,
     frame: int = DEFAULT_FRAME,
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
     group: str = "userId",
     order: list[str] = HISTORY_ORDER,
     time_col: str = "timestamp",
+    stages: list[Callable[[TrailingWindows], list[Column]]] | None = None,
+    counts_from: DataFrame | None = None,
 ) -> DataFrame:
-    """Add the columns built by ``features(w)``, where ``w`` is the window of
-    the up to ``frame`` earlier rows of the same group. Row count is kept."""
+    """Add trailing-frame columns. ``features(w)`` receives the frame window;
+    each of ``stages`` receives all windows and may use columns added by the
+    stages before it (and ``_pos``). Row count is kept."""
     size = max(int(chunk_rows), int(frame), 1)
-    pos = ordered_positions(df, group, order, time_col)
+    pos = ordered_positions(df, group, order, time_col, counts_from=counts_from)
     chunk = F.floor(F.col("_pos") / F.lit(size))
     in_halo = F.pmod(F.col("_pos"), F.lit(size)) >= F.lit(size - frame)
     copies = F.when(
@@ -75,9 +118,22 @@ def with_trailing(
             F.struct((chunk + 1).alias("c"), F.lit(True).alias("h")),
         ),
     ).otherwise(F.array(F.struct(chunk.alias("c"), F.lit(False).alias("h"))))
-    exploded = pos.withColumn("_copy", F.explode(copies)).select(
+    out = pos.withColumn("_copy", F.explode(copies)).select(
         "*", F.col("_copy.c").alias("_chunk"), F.col("_copy.h").alias("_halo")
     ).drop("_copy")
-    w = Window.partitionBy(group, "_chunk").orderBy("_pos").rowsBetween(-frame, -1)
-    out = exploded.select("*", *features(w)).where(~F.col("_halo"))
+    part = Window.partitionBy(group, "_chunk")
+    tw = TrailingWindows(
+        frame=part.orderBy("_pos").rowsBetween(-frame, -1),
+        running=part.orderBy("_pos").rowsBetween(Window.unboundedPreceding, Window.currentRow),
+        reverse_running=part.orderBy(F.col("_pos").desc()).rowsBetween(
+            Window.unboundedPreceding, Window.currentRow
+        ),
+        ordered=part.orderBy("_pos"),
+        size=frame,
+    )
+    if features is not None:
+        out = out.select("*", *features(tw.frame))
+    for stage in stages or []:
+        out = out.select("*", *stage(tw))
+    out = out.where(~F.col("_halo"))
     return out.drop("_chunk", "_halo", "_pos")
