@@ -83,6 +83,12 @@ def movie_rating_encoders_job(spark: SparkSession, tables_dir: str, model_path:
     """Fit the bucket and scaling encoders on the rating moments, save them,
     then reload the saved model and apply it without refitting."""
     moments = I.movie_rating_moments(load_valid(spark, tables_dir))
+    if moments.limit(1).count() == 0:
+        return spark.createDataFrame(
+            [],
+            "movieId bigint, AvgRating double, RatingVar double, ratingCnt bigint, "
+            "ratingCntBucket int, ScaledAvgRating double",
+        )
     E.rating_encoder_pipeline().fit(moments).write().overwrite().save(model_path)
     return E.apply_rating_encoders(PipelineModel.load(model_path), moments)
 

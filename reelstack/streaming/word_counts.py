@@ -20,6 +20,7 @@ the partials, which do not depend on how the stream was cut into micro-batches.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from reelstack.sources.tables import FEED_LINES_SCHEMA
@@ -108,10 +109,18 @@ def run_feed_counts(
     return writer.start()
 
 
+def _partials(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The written partial counts; empty when the feed has produced no batch."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
 def published_batch_counts(spark: SparkSession, partials_path: str) -> DataFrame:
     """Per-second counts: partial counts of all epochs summed per key."""
     return (
-        spark.read.parquet(partials_path)
+        _partials(spark, partials_path, "batch_start timestamp, word string, count bigint")
         .groupBy("batch_start", "word")
         .agg(F.sum("count").cast("bigint").alias("count"))
     )
@@ -119,7 +128,7 @@ def published_batch_counts(spark: SparkSession, partials_path: str) -> DataFrame
 
 def published_totals(spark: SparkSession, partials_path: str) -> DataFrame:
     return (
-        spark.read.parquet(partials_path)
+        _partials(spark, partials_path, "word string, count bigint")
         .groupBy("word")
         .agg(F.sum("count").cast("bigint").alias("count"))
     )
