@@ -204,3 +204,15 @@ def test_stream_resume_does_not_recount(spark, sf0001, scratch_dir):
     assert sum(first.values()) == tokens
     totals = stream_jobs.stream_total_word_counts_run(spark, sf0001, scratch_dir + "/totals")
     assert totals.agg(F.sum("count")).first()[0] == tokens
+
+
+def test_threshold_pr_auc_and_binned_roc_are_close_to_exact(spark, sf001):
+    from reelstack.operators import metrics as M
+
+    scored = eval_jobs.stand_in_test_scores(spark, sf001).cache()
+    exact = M.pr_auc_report(scored).first()["pr_auc"]
+    approx = scored.agg(M.binned_pr_auc(scored, 200).alias("a")).first()["a"]
+    assert abs(exact - approx) <= 0.02
+    roc = M.binary_eval(scored).first()["roc_auc"]
+    roc_binned = M.binary_eval(scored, 1_000_000).first()["roc_auc"]
+    assert abs(roc - roc_binned) <= 1e-3
