@@ -229,13 +229,13 @@ def _verified(sets: DataFrame, families: DataFrame) -> DataFrame:
 def group_near_duplicates(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """One row per document: doc_id, row_hash, n_shingles, component_id and kept.
+    """One row per document: doc_id, row_hash, group, n_shingles, component_id, kept.
 
     ``component_id`` is the smallest id among all documents that links lead to, and
     ``kept`` marks the documents that bear it. Texts without words are linked with
-    nothing. A document without an id takes the group's id and is not kept, unless
-    it has none of its own group's ids to take; repeated rows give repeated results.
-    ``row_hash`` is a hash of the text and tells rows apart that share an id.
+    nothing and have no ``group``. A document without an id is kept only if no other
+    member of its group has one; repeated rows give repeated results. ``row_hash`` is
+    a hash of the text and tells rows apart that share an id.
     """
     rows = docs.selectExpr(
         f"`{id_column}` as doc_id", f"`{text_column}` as text", f"xxhash64(`{text_column}`) as row_hash"
@@ -275,11 +275,19 @@ def group_near_duplicates(
         .withColumn("root", F.coalesce("root", "set_id"))
     )
     named = least.groupBy("root").agg(F.min("least_id").alias("component_id"))
-    groups = least.join(named, "root").select("set_id", "component_id")
+    groups = least.join(named, "root").selectExpr("set_id", "root as group", "component_id")
     return (
         signed.select("doc_id", "row_hash", "set_id", "n_shingles")
         .join(groups, "set_id", "left")
-        .withColumn("component_id", F.when(F.col("set_id").isNull(), F.col("doc_id")).otherwise(F.col("component_id")))
-        .select("doc_id", "row_hash", "n_shingles", "component_id",
-                F.expr("doc_id <=> component_id").alias("kept"))
+        .withColumn(
+            "component_id", F.expr("if(set_id is null, doc_id, component_id)")
+        )
+        .select(
+            "doc_id",
+            "row_hash",
+            "group",
+            "n_shingles",
+            "component_id",
+            F.expr("doc_id <=> component_id").alias("kept"),
+        )
     )

@@ -16,6 +16,7 @@ from reelstack.llm import (
     near_duplicates,
     personal_data,
     pieces,
+    repeats,
     toxicity,
 )
 
@@ -62,6 +63,20 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the 50-byte strings of earlier ones."""
+    cleaned = repeats.remove_repeated_bytes(read_table(spark, tables_dir, "documents"))
+    return cleaned.select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the 35-word passages that repeat."""
+    cleaned = repeats.remove_repeated_passages(read_table(spark, tables_dir, "documents"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts, tokenizer measures and verdict of every document."""
     return fertility.score_quality(read_table(spark, tables_dir, "documents"), tokenizer_path())

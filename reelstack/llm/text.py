@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -53,6 +54,21 @@ def _grown(powers: np.ndarray, factor: int, size: int) -> np.ndarray:
     return np.cumprod(steps, dtype=np.uint64)
 
 
+class Hashes:
+    """64-bit hashes of any range of a sequence, equal for equal content everywhere."""
+
+    def __init__(self, values: np.ndarray):
+        global _powers, _inverse_powers
+        _powers = _grown(_powers, _BASE, len(values) + 1)
+        _inverse_powers = _grown(_inverse_powers, _BASE_INVERSE, len(values) + 1)
+        self.sums = np.zeros(len(values) + 1, np.uint64)
+        np.cumsum(values * _powers[: len(values)], out=self.sums[1:])
+
+    def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        values = (self.sums[ends] - self.sums[starts]) * _inverse_powers[starts]
+        return mix(values + (ends - starts).astype(np.uint64))
+
+
 class Texts:
     """The texts of one slice as one run of UTF-8 bytes; a missing text is empty."""
 
@@ -65,7 +81,6 @@ class Texts:
         self.offsets = at - at[0]
         if lower:
             self.data = LOWER[self.data]
-        self._sums: np.ndarray | None = None
 
     def __len__(self) -> int:
         return len(self.offsets) - 1
@@ -88,18 +103,14 @@ class Texts:
         closes[edges - 1] = mask[edges - 1]
         return np.flatnonzero(opens), np.flatnonzero(closes) + 1
 
-    def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """A 64-bit hash of each byte range, equal for equal bytes everywhere."""
-        global _powers, _inverse_powers
-        size = len(self.data) + 1
-        _powers = _grown(_powers, _BASE, size)
-        _inverse_powers = _grown(_inverse_powers, _BASE_INVERSE, size)
-        if self._sums is None:
-            terms = _BYTE_VALUES[self.data]
-            terms *= _powers[: len(terms)]
-            self._sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(terms, dtype=np.uint64)))
-        values = (self._sums[ends] - self._sums[starts]) * _inverse_powers[starts]
-        return mix(values + (ends - starts).astype(np.uint64))
+    @cached_property
+    def values(self) -> np.ndarray:
+        """A random 64-bit value for each byte, by which ranges of bytes are hashed."""
+        return _BYTE_VALUES[self.data]
+
+    @cached_property
+    def hashes(self) -> Hashes:
+        return Hashes(self.values)
 
 
 class Words:
