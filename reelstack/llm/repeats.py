@@ -368,7 +368,8 @@ def remove_repeated_bytes(
         }
 
     rows = docs.selectExpr(f"`{id_column}` as doc_id", f"`{text_column}` as text")
-    rule = Rule(_bytes, length, min(12, length), True)
+    # Shorter seeds repeat by chance in ordinary text, and each such match has to be extended.
+    rule = Rule(_bytes, length, min(20, length), True)
     return remove_repeats(
         rows, rule, finish, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )
