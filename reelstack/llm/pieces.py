@@ -58,14 +58,28 @@ class PieceCodec(dict):
                 pieces[piece] = (model.get_score(i), (i,))
             self.decoded.append(raw)
         self.longest = max(map(len, pieces))
-        #: Score and id of each piece; beginnings of pieces are no steps of their own.
-        never = (LOWEST, ())
-        self.steps = {p[:n]: never for p in pieces for n in range(1, len(p) + 1)} | pieces
+        #: The pieces as a tree: sign -> (signs that follow, score, ids), without ids
+        #: where signs only begin a piece.
+        self.tree: dict[str, tuple] = {}
+        for piece, (score, ids) in sorted(pieces.items()):
+            following = self.tree
+            for sign in piece[:-1]:
+                following = following.setdefault(sign, ({}, LOWEST, ()))[0]
+            following[piece[-1]] = ({}, score, ids)
+        #: Pairs of signs that stand next to each other in any piece.
+        self.joined = {p[i : i + 2].replace(SPACE, " ") for p in pieces for i in range(len(p) - 1)}
         #: Score of each byte of a character without a piece.
         self.spelled = min(score for score, _ in pieces.values()) - 1
 
     def __missing__(self, chunk: str) -> bytes:
-        ids = array("i", self.viterbi(chunk)).tobytes()
+        # Where no piece joins two signs, all paths run through the boundary between them.
+        joined = self.joined
+        cuts = [i for i in range(1, len(chunk)) if chunk[i - 1 : i + 1] not in joined]
+        if cuts:
+            parts = map(chunk.__getitem__, map(slice, [0, *cuts], [*cuts, len(chunk)]))
+            ids = b"".join([self[part] for part in parts])
+        else:
+            ids = array("i", self.viterbi(chunk)).tobytes()
         if len(chunk) <= LONGEST_CACHED:
             if len(self) >= CACHED_CHUNKS:
                 self.clear()
@@ -79,34 +93,40 @@ class PieceCodec(dict):
         sign, it is spelled in bytes, as are all characters without a piece.
         """
         stream = text.replace(SPACE, "\uffff").replace(" ", SPACE)
-        get, longest, size = self.steps.get, self.longest, len(stream)
+        tree, longest, size = self.tree, self.longest, len(stream)
         # Of each boundary in the window, counted from ``done``: the score of the best
         # path to it, where its last piece begins, and that piece's ids.
-        done = 0
-        room = min(size, 4 * longest)
-        scores, starts, ids = [0.0] + [LOWEST] * room, [0] * (room + 1), [()] * (room + 1)
-        for here in range(size):
-            at = here - done
-            if at + longest >= len(scores) and done + len(scores) <= size:
+        scores, starts, ids = [0.0], [0], [()]
+        done = at = 0
+        while done + at < size:
+            stop = min(at + 2 * longest, size - done)
+            more = stop + longest + 1 - len(scores)
+            scores += [LOWEST] * more
+            starts += [0] * more
+            ids += [()] * more
+            window = stream[done : done + stop + longest]
+            for at in range(at, stop):
+                so_far, to, following = scores[at], at, tree
+                for sign in window[at : at + longest]:
+                    if sign not in following:
+                        break
+                    following, score, piece = following[sign]
+                    to += 1
+                    score += so_far
+                    if score > scores[to]:
+                        scores[to], starts[to], ids[to] = score, at, piece
+                if scores[at + 1] == LOWEST:
+                    spelled = tuple(self.byte_ids[b] for b in text[done + at].encode())
+                    ids[at + 1], starts[at + 1] = spelled, at
+                    scores[at + 1] = so_far + self.spelled * len(spelled)
+            at += 1
+            if done + at < size:
                 shared = self._shared(scores, starts, at)
                 yield from self._path(starts, ids, shared)
+                scores, ids = scores[shared:], ids[shared:]
+                starts = [x - shared for x in starts[shared:]]
                 done, at = done + shared, at - shared
-                scores = scores[shared:] + [LOWEST] * (shared + longest)
-                starts = [x - shared for x in starts[shared:]] + [0] * (shared + longest)
-                ids = ids[shared:] + [()] * (shared + longest)
-            so_far, to = scores[at], at
-            for end in range(here + 1, min(here + longest, size) + 1):
-                to += 1
-                step = get(stream[here:end])
-                if step is None:
-                    break
-                score = so_far + step[0]
-                if score > scores[to]:
-                    scores[to], starts[to], ids[to] = score, at, step[1]
-            if scores[at + 1] == LOWEST:
-                ids[at + 1] = tuple(self.byte_ids[b] for b in text[here].encode())
-                scores[at + 1], starts[at + 1] = so_far + self.spelled * len(ids[at + 1]), at
-        yield from self._path(starts, ids, size - done)
+        yield from self._path(starts, ids, at)
 
     @staticmethod
     def _shared(scores: list, starts: list, at: int) -> int:

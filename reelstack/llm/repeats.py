@@ -30,9 +30,9 @@ from pyspark.sql import functions as F
 
 from reelstack.llm.text import Hashes, Texts, Words, list_array, map_texts, stored
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 #: Text whose seeds one task brings together.
-BUCKET_BYTES = 24 << 20
+BUCKET_BYTES = 8 << 20
 SEEDS = "bucket int, block long, anchor array<long>, stretch array<int>, rank array<long>, many array<boolean>"
 ANSWERS = "block long, bucket int, entry array<int>, least array<long>, open array<boolean>"
 WINDOWS = "bucket int, block long, anchor array<long>, rank array<long>, many array<boolean>"
@@ -65,16 +65,19 @@ def _blocks(batch: pa.RecordBatch) -> dict:
     }
 
 
-def _earliest(values: np.ndarray, width: int) -> np.ndarray:
-    """For every run of ``width`` values the place of its smallest, the first of equals."""
-    least, at, span = values, np.arange(len(values), dtype=np.int32), 1
+#: Bits of a sort key that hold a place; blocks are far smaller than that.
+PLACE = np.uint64((1 << 28) - 1)
+
+
+def _earliest(hashes: np.ndarray, width: int) -> np.ndarray:
+    """For every run of ``width`` hashes the place of its smallest, the first of equals."""
+    least = (hashes & ~PLACE) | np.arange(len(hashes), dtype=np.uint64)
+    span = 1
     while span < width:
         step = min(span, width - span)
-        later = least[step:] < least[:-step]
-        least = np.where(later, least[step:], least[:-step])
-        at = np.where(later, at[step:], at[:-step])
+        least = np.minimum(least[step:], least[:-step])
         span += step
-    return at
+    return (least & PLACE).view(np.int64)
 
 
 class Block:
@@ -103,8 +106,7 @@ class Block:
         start, length = np.empty(0, np.int64), np.empty(0, np.int64)
         anchor = np.empty(0, np.uint64)
         if last > 0:
-            places = np.arange(self.size - rule.seed + 1)
-            seeds = self.hashes(places, places + rule.seed)
+            seeds = self.hashes.each(rule.seed)
             named = _earliest(seeds, rule.window - rule.seed + 1)
             whole = np.flatnonzero(owner[:last] == owner[rule.window - 1 :])
             named = named[whole]

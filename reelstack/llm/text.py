@@ -68,6 +68,13 @@ class Hashes:
         values = (self.sums[ends] - self.sums[starts]) * _inverse_powers[starts]
         return mix(values + (ends - starts).astype(np.uint64))
 
+    def each(self, size: int) -> np.ndarray:
+        """The hash of every run of ``size`` values."""
+        values = self.sums[size:] - self.sums[:-size]
+        values *= _inverse_powers[: len(values)]
+        values += np.uint64(size)
+        return mix(values)
+
 
 class Texts:
     """The texts of one slice as one run of UTF-8 bytes; a missing text is empty."""
