@@ -95,8 +95,9 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
         )
         return F.array_join(named, ",")
 
+    of_kind = F.transform("found", lambda s: s["kind"])
     counts = [
-        F.size(F.filter("found", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}")
+        (F.size("found") - F.size(F.array_remove(of_kind, k))).cast("long").alias(f"n_{name}")
         for k, name in enumerate(personal_data.KINDS)
     ]
     return found.select(

@@ -1,6 +1,7 @@
 """Corpus operators against brute-force versions on small made-up texts, among them
 missing, empty, very long and repeated ones, and tables with clashing columns."""
 
+import hashlib
 import os
 import random
 
@@ -14,6 +15,7 @@ from reelstack.llm import (
     near_duplicates,
     personal_data,
     pieces,
+    queries,
     repeats,
     toxicity,
 )
@@ -237,6 +239,18 @@ def test_personal_data(spark):
     assert clean[0] == "mail <email> or 10.0.0.300, <ip>; card <card>" and clean[1] is None
 
 
+def test_personal_data_digest(spark, tmp_path):
+    # The address and the numbers are made up for the test.
+    text = "é +1 (555) 555-0199 x@example.org 10.0.0.1 y@example.org"
+    docs = spark.createDataFrame([(1, text), (2, None)], "doc_id long, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    one, two = queries.personal_data_spans(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert one.spans == "phone:2:19,email:20:33,ip:34:42,email:43:56"
+    assert (one.n_email, one.n_ip, one.n_card, one.n_phone) == (2, 1, 0, 1)
+    assert one.base_sha256 == hashlib.sha256(one.spans.encode()).hexdigest()
+    assert (two.n_email, two.spans, two.base_sha256) == (0, "", hashlib.sha256(b"").hexdigest())
+
+
 def test_main_text():
     page = """<html><head><title>T</title></head><body><nav><a>Home</a></nav><div class=ad>Buy.</div>
     <article><h1>Head</h1><p>One <b>bo</b>ld &amp; long sentence, here.<p>Two<br>lines, with text.
