@@ -78,18 +78,37 @@ def fit_genre_indexer(movies: DataFrame) -> StringIndexerModel:
 
 
 def load_or_fit_genre_indexer(movies: DataFrame, path: str | None) -> StringIndexerModel:
-    """Reload a saved genre index when present; otherwise fit and save it."""
+    """Reload a saved genre index when present; otherwise fit and save it.
+
+    The index is fitted anew when the movies have genres that it lacks. A folder
+    that exists but cannot be read raises, so a passing fault replaces nothing.
+    """
     if path:
-        try:
-            return StringIndexerModel.load(path)
-        except Exception:
-            pass
+        hadoop = movies.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/metadata")
+        files = hadoop.getFileSystem(movies.sparkSession.sparkContext._jsc.hadoopConfiguration())
+        if files.exists(hadoop):
+            model = StringIndexerModel.load(path)
+            if set(sorted_vocabulary(movies)) <= set(model.labelsArray[0]):
+                return model
     model = fit_genre_indexer(movies)
     if path:
         model.write().overwrite().save(path)
     return model
 
 
+def movie_genre_counts(movies: DataFrame, genres: list[str]) -> DataFrame:
+    """movieId and a column ``genre_<name>`` for each given genre: how often the movie
+    lists it. Movies without genres have zeros."""
+    tokens = genre_tokens("genres")
+    return movies.select(
+        "movieId",
+        *[
+            (F.size(tokens) - F.size(F.array_remove(tokens, g))).alias(f"genre_{g}")
+            for g in genres
+        ],
+    )
+
+
 def genre_string_index(movies: DataFrame, model: StringIndexerModel) -> DataFrame:
     """One row per token with its index and occurrence count."""
     labels = _check_vocabulary(list(model.labelsArray[0]))

@@ -51,8 +51,14 @@ def genre_string_index_job(spark: SparkSession, tables_dir: str, model_path: str
 
 
 def genre_string_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Genres by frequency; the fitted index is saved for later runs on the same tables."""
+    return genre_string_index_job(spark, tables_dir, job_dir(spark, "genre_string_index", tables_dir))
+
+
+def movie_genre_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One count column per genre on each movie, zero where the genre is missing."""
     movies = tables.read_movies(spark, tables_dir)
-    return E.genre_string_index(movies, E.fit_genre_indexer(movies))
+    return E.movie_genre_counts(movies, E.sorted_vocabulary(movies))
 
 
 def movie_genre_multihot(spark: SparkSession, tables_dir: str) -> DataFrame:

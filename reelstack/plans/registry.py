@@ -30,6 +30,7 @@ JOBS = {
     "movie_genre_multihot": catalog_jobs.movie_genre_multihot,
     "movie_genre_multihot_alpha": catalog_jobs.movie_genre_multihot_alpha,
     "movie_id_onehot": catalog_jobs.movie_id_onehot,
+    "movie_genre_counts": catalog_jobs.movie_genre_counts,
     "rating_count_buckets": catalog_jobs.rating_count_buckets,
     "scaled_avg_rating": catalog_jobs.scaled_avg_rating,
     "movie_rating_encoders": catalog_jobs.movie_rating_encoders,

@@ -11,10 +11,8 @@ from reelstack.streaming import word_counts as W
 def _run(spark: SparkSession, tables_dir: str, root: str, per_second: bool) -> None:
     query = W.run_feed_counts(
         spark,
-        tables_dir,
-        "feed_lines.parquet",
-        f"{root}/partials",
-        f"{root}/checkpoint",
+        f"{tables_dir.rstrip('/')}/feed_lines.parquet",
+        root,
         per_second=per_second,
     )
     query.awaitTermination()
@@ -24,12 +22,12 @@ def stream_batch_word_counts_run(spark: SparkSession, tables_dir: str, root: str
     """Run the per-second count stream to the end of the landed feed (resuming
     from ``root``'s checkpoint) and return the published counts."""
     _run(spark, tables_dir, root, True)
-    return W.published_batch_counts(spark, f"{root}/partials")
+    return W.published_batch_counts(spark, root)
 
 
 def stream_total_word_counts_run(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
     _run(spark, tables_dir, root, False)
-    return W.published_totals(spark, f"{root}/partials")
+    return W.published_totals(spark, root)
 
 
 def stream_batch_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

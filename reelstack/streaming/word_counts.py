@@ -2,8 +2,8 @@
 
 Lines are split at every single space; tokens keep case, punctuation and
 Unicode form, and empty strings between adjacent spaces count as the word ''.
-A line delivered twice (same ``line_id`` and arrival time) counts once: the
-stream drops repeats with state bounded by a watermark on the arrival time.
+A line delivered twice (same ``line_id``) counts once, however late it arrives
+and whatever lies between.
 
 Two results:
 
@@ -11,10 +11,10 @@ Two results:
   restart every batch;
 * running totals per word over the whole feed.
 
-Each micro-batch writes its partial counts under its own epoch folder, and a
-retried epoch overwrites its own folder only, so a restart from the checkpoint
-neither loses nor double-counts lines. The published tables are the sums of
-the partials, which do not depend on how the stream was cut into micro-batches.
+Every micro-batch stages its lines by the hour of their arrival, recounts the
+hours it touched from all staged lines, and then updates the result table. No
+state expires, so files may come in any order. A retried micro-batch replaces its
+own lines and recounts the same hours, so restarts change nothing.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from reelstack.sources.tables import FEED_LINES_SCHEMA
 
-DEDUP_WATERMARK = "1 hour"
+HOUR = "coalesce(cast(floor(unix_seconds(received_at) / 3600) as bigint), -1)"
 
 
 def tokens(value: F.Column) -> F.Column:
@@ -33,26 +33,13 @@ def tokens(value: F.Column) -> F.Column:
     return F.split(value, " ", -1)
 
 
-def read_feed_stream(
-    spark: SparkSession,
-    landing_dir: str,
-    file_glob: str = "*",
-    max_files_per_trigger: int = 1,
-) -> DataFrame:
-    """Stream the Parquet files of ``landing_dir`` whose names match
-    ``file_glob``, in arrival order of the files."""
+def read_feed_stream(spark: SparkSession, table: str, max_files_per_trigger: int = 16) -> DataFrame:
+    """Stream the files of a Parquet table, which may be one file or a folder."""
+    # A pattern, unlike a plain path, may name a single file.
     return (
         spark.readStream.schema(FEED_LINES_SCHEMA)
         .option("maxFilesPerTrigger", max_files_per_trigger)
-        .option("pathGlobFilter", file_glob)
-        .parquet(landing_dir)
-    )
-
-
-def unique_lines(stream: DataFrame) -> DataFrame:
-    """Drop repeated deliveries of a line; state expires with the watermark."""
-    return stream.withWatermark("received_at", DEDUP_WATERMARK).dropDuplicates(
-        ["line_id", "received_at"]
+        .parquet(f"{table[:-1]}[{table[-1]}]")
     )
 
 
@@ -68,40 +55,69 @@ def batch_word_counts(lines: DataFrame) -> DataFrame:
     )
 
 
-def word_totals(lines: DataFrame) -> DataFrame:
+def word_totals(lines: DataFrame, *keys: str) -> DataFrame:
+    """(keys, word, count) of a static or micro-batch frame of lines."""
     return (
-        lines.select(F.explode(tokens(F.col("value"))).alias("word"))
-        .groupBy("word")
+        lines.select(*keys, F.explode(tokens(F.col("value"))).alias("word"))
+        .groupBy(*keys, "word")
         .agg(F.count(F.lit(1)).alias("count"))
     )
 
 
-def _epoch_writer(out_path: str, count_fn):
+def _update(root: str, per_second: bool):
+    """Take one micro-batch into the tables under ``root``."""
+
     def write(batch: DataFrame, epoch_id: int) -> None:
-        count_fn(batch).write.mode("overwrite").parquet(f"{out_path}/epoch={epoch_id}")
+        spark = batch.sparkSession
+        lines = batch.withColumn("hour", F.expr(HOUR))
+        lines.write.mode("overwrite").partitionBy("hour").parquet(f"{root}/lines/epoch={epoch_id}")
+        staged = spark.read.schema(
+            f"{_ddl(FEED_LINES_SCHEMA)}, epoch bigint, hour bigint"
+        ).parquet(f"{root}/lines")
+        # At most one value for each hour that the feed covers.
+        touched = [
+            r["hour"] for r in staged.where(F.col("epoch") == epoch_id).select("hour").distinct().collect()
+        ]
+        if not touched:
+            return
+        lines = staged.where(F.col("hour").isin(touched)).dropDuplicates(["hour", "line_id"])
+        counts = batch_word_counts(lines) if per_second else word_totals(lines, "hour")
+        if per_second:
+            counts = counts.withColumn("hour", F.expr(HOUR.replace("received_at", "batch_start")))
+        (
+            counts.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("hour")
+            .parquet(f"{root}/counts")
+        )
+        if not per_second:
+            totals = spark.read.parquet(f"{root}/counts").groupBy("word").agg(F.sum("count").alias("count"))
+            totals.write.mode("overwrite").parquet(f"{root}/totals")
 
     return write
 
 
+def _ddl(schema) -> str:
+    return schema if isinstance(schema, str) else ", ".join(
+        f"{f.name} {f.dataType.simpleString()}" for f in schema
+    )
+
+
 def run_feed_counts(
     spark: SparkSession,
-    landing_dir: str,
-    file_glob: str,
-    partials_path: str,
-    checkpoint_path: str,
+    table: str,
+    root: str,
     per_second: bool = True,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = 16,
     available_now: bool = True,
     processing_time: str = "1 second",
 ):
-    """Start the counting stream; returns the streaming query handle."""
-    lines = unique_lines(read_feed_stream(spark, landing_dir, file_glob, max_files_per_trigger))
+    """Start the counting stream, or resume the one that ``root`` holds; returns
+    the streaming query handle."""
     writer = (
-        lines.writeStream.foreachBatch(
-            _epoch_writer(partials_path, batch_word_counts if per_second else word_totals)
-        )
-        .option("checkpointLocation", checkpoint_path)
-        .outputMode("append")
+        read_feed_stream(spark, table, max_files_per_trigger)
+        .writeStream.foreachBatch(_update(root, per_second))
+        .option("checkpointLocation", f"{root}/checkpoint")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime=processing_time
@@ -109,26 +125,17 @@ def run_feed_counts(
     return writer.start()
 
 
-def _partials(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The written partial counts; empty when the feed has produced no batch."""
+def _published(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A result table; empty when the feed has produced no batch."""
     try:
-        return spark.read.parquet(path)
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException:
         return spark.createDataFrame([], schema)
 
 
-def published_batch_counts(spark: SparkSession, partials_path: str) -> DataFrame:
-    """Per-second counts: partial counts of all epochs summed per key."""
-    return (
-        _partials(spark, partials_path, "batch_start timestamp, word string, count bigint")
-        .groupBy("batch_start", "word")
-        .agg(F.sum("count").cast("bigint").alias("count"))
-    )
+def published_batch_counts(spark: SparkSession, root: str) -> DataFrame:
+    return _published(spark, f"{root}/counts", "batch_start timestamp, word string, count bigint")
 
 
-def published_totals(spark: SparkSession, partials_path: str) -> DataFrame:
-    return (
-        _partials(spark, partials_path, "word string, count bigint")
-        .groupBy("word")
-        .agg(F.sum("count").cast("bigint").alias("count"))
-    )
+def published_totals(spark: SparkSession, root: str) -> DataFrame:
+    return _published(spark, f"{root}/totals", "word string, count bigint")

@@ -199,3 +199,21 @@ def test_per_second_word_counts_restart_each_batch(spark):
     )
     got = {(r["batch_start"], r["word"]): r["count"] for r in batch_word_counts(lines).collect()}
     assert got == {(t0, "a"): 2, (t0, ""): 1, (t1, "a"): 1}
+
+
+def test_genre_counts_keep_repeats_and_zeros(spark):
+    from reelstack.operators.encoders import movie_genre_counts
+
+    movies = spark.createDataFrame(
+        [(1, "A", "War|Drama|War"), (2, "B", None)], "movieId long, title string, genres string"
+    )
+    got = {tuple(r) for r in movie_genre_counts(movies, ["Drama", "War"]).collect()}
+    assert got == {(1, 1, 2), (2, 0, 0)}
+
+
+def test_metrics_without_rows_have_no_positives(spark):
+    from reelstack.operators.metrics import binary_eval, pr_auc_report
+
+    empty = spark.createDataFrame([], "probability double, label int")
+    assert binary_eval(empty).first()["positives"] == 0
+    assert pr_auc_report(empty).first()["positives"] == 0
