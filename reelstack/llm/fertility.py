@@ -139,10 +139,12 @@ def score_quality(
         ),
         "quality",
     )
-    bands = (
+    # Written first, so that Spark knows its size and sends it to the rows if it is small.
+    bands = stored(
         measured.where(F.col("n_tokens") >= LEAST_TOKENS)
         .groupBy("lang")
-        .agg(*[F.percentile_approx(m, [0.25, 0.75], 1000).alias(f"{m}_q") for m in LEAST_RANGE])
+        .agg(*[F.percentile_approx(m, [0.25, 0.75], 1000).alias(f"{m}_q") for m in LEAST_RANGE]),
+        "bands",
     )
     outside = F.lit(False)
     for measure, least in LEAST_RANGE.items():
