@@ -121,21 +121,15 @@ def test_liked_slots_oldest_and_recent(spark):
 
 
 def test_user_vector_sums(spark):
-    # Six keyed rows: key 1 once, key 2 twice, key 3 three times.
+    # One user rates a movie twice, which counts twice; movie 9 has no vector.
     vectors = spark.createDataFrame(
-        [(10, [1.0, 2.0, 3.0, 4.0]), (20, [4.0, 5.0, 6.0, 2.0]), (30, [6.0, 6.0, 6.0, 4.0]),
-         (40, [8.0, 9.0, 10.0, 4.0])],
-        "movieId bigint, emb array<float>",
+        [(7, [0.5, -1.0]), (8, [2.0, 0.25])], "movieId bigint, emb array<float>"
     )
     valid = ratings_df(
-        spark,
-        [(1, 10, 4.0, 1), (2, 20, 4.0, 1), (2, 20, 3.0, 2), (2, 30, 1.0, 3),
-         (3, 40, 4.0, 1), (3, 40, 4.0, 2), (3, 40, 4.0, 3)],
+        spark, [(1, 7, 4.0, 1), (1, 7, 2.0, 9), (1, 8, 5.0, 3), (2, 8, 1.0, 1), (2, 9, 3.0, 2)]
     )
-    out = {r["userId"]: (r["emb"], r["n_rated"]) for r in EM.user_vector_sums(valid, vectors, 4).collect()}
-    assert out[1] == ([1.0, 2.0, 3.0, 4.0], 1)
-    assert out[2] == ([14.0, 16.0, 18.0, 8.0], 3)
-    assert out[3] == ([24.0, 27.0, 30.0, 12.0], 3)
+    out = {r["userId"]: list(r["emb"]) for r in EM.user_vector_sums(valid, vectors, 2).collect()}
+    assert out == {1: [3.0, -1.75], 2: [2.0, 0.25]}
 
 
 def test_one_hot_width(spark):
