@@ -75,6 +75,23 @@ def test_favourite_genres_rank_by_count_then_first_appearance(spark):
     assert prefs[0]["likes"] == 2
 
 
+def test_favourite_genres_with_a_long_frame(spark):
+    movies = movies_df(spark, [(1, "A (2000)", "Action"), (2, "B (2000)", "Drama"), (3, "C (2000)", "War")])
+    # 150 unliked ratings lie between the frame's start and the first liked genre.
+    rows = [(9, 3, 1.0, i) for i in range(150)] + [(9, 1, 5.0, 150 + i) for i in range(3)]
+    valid = ratings_df(spark, rows + [(9, 2, 5.0, 200), (9, 3, 1.0, 300)])
+    row = S.favourite_genre_slots(valid, movies, frame=200).where("timestamp = 300").first()
+    assert [row[f"userGenre{i}"] for i in range(1, 4)] == ["Action", "Drama", None]
+
+
+def test_pieces_of_a_sequence_overlap(spark):
+    valid = ratings_df(spark, [(1, i, 4.0, i) for i in range(12)])
+    pieces = G.sequence_chunks(valid, max_length=6, overlap=2).orderBy("piece").collect()
+    assert [[int(t) for t in r["tokens"]] for r in pieces] == [
+        [0, 1, 2, 3], [2, 3, 4, 5, 6, 7], [6, 7, 8, 9, 10, 11], [10, 11]
+    ]
+
+
 def test_sequences_sort_numerically_by_time(spark):
     valid = ratings_df(
         spark,

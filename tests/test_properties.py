@@ -107,13 +107,47 @@ def test_text_export_round_trips(spark, sf001):
 
 
 def test_learned_vectors_laws(spark, sf001):
-    vec = graph_jobs.item2vec(load_valid(spark, sf001))
-    rows = vec.collect()
+    valid = load_valid(spark, sf001)
+    rows = graph_jobs.item2vec(valid, task_tokens=4000).collect()
     assert rows and all(len(r["emb"]) == 10 and all(math.isfinite(x) for x in r["emb"]) for r in rows)
-    seqs = graph_jobs.G.sequence_chunks(load_valid(spark, sf001))
-    occ = seqs.select(F.explode("tokens").alias("t")).groupBy("t").count()
-    frequent = {int(r["t"]) for r in occ.where("count >= 5").collect()}
-    assert {r["movieId"] for r in rows} == frequent
+    occ = graph_jobs.G.liked_rows(valid).groupBy("movieId").count()
+    assert {r["movieId"] for r in rows} == {r["movieId"] for r in occ.where("count >= 5").collect()}
+
+
+def test_followers_are_more_similar_than_random_pairs(spark):
+    # Made-up ratings: users like movies of one of ten groups of ten.
+    rng = np.random.default_rng(3)
+    rows = [
+        (user, int(10 * (user % 10) + rng.integers(10)), 4.0, 100 * i)
+        for user in range(1000)
+        for i in range(30)
+    ]
+    valid = spark.createDataFrame(rows, tables.RATINGS_SCHEMA)
+    vectors = graph_jobs.item2vec(valid, task_tokens=8000).orderBy("movieId").collect()
+    unit = np.array([r["emb"] for r in vectors], dtype=float)
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    cosine, group = unit @ unit.T, np.array([r["movieId"] // 10 for r in vectors])
+    same = group[:, None] == group[None, :]
+    assert cosine[same].mean() > cosine[~same].mean() + 0.2
+
+
+def test_most_similar_to_one_movie(spark, sf0001):
+    vectors = tables.read_item_vectors(spark, sf0001)
+    movie = vectors.agg(F.min("movieId")).first()[0]
+    one = graph_jobs.EM.most_similar_to(vectors, movie, 20).orderBy("rank").collect()
+    full = graph_jobs.EM.similar_movies(vectors, 20).where(F.col("movieId") == movie).orderBy("rank")
+    assert [r["neighbour_id"] for r in one] == [r["neighbour_id"] for r in full.collect()]
+    assert graph_jobs.EM.most_similar_to(vectors, -5).count() == 0
+
+
+def test_embedding_job_writes_all_tables(spark, sf0001, scratch_dir):
+    users = graph_jobs.embedding_job_run(spark, sf0001, scratch_dir)
+    items = spark.read.parquet(f"{scratch_dir}/item_vectors")
+    rated = load_valid(spark, sf0001).join(items, "movieId", "left_semi")
+    assert users.count() == rated.select("userId").distinct().count() > 0
+    assert spark.read.text(f"{scratch_dir}/item_text").count() == items.count()
+    assert spark.read.text(f"{scratch_dir}/user_text").count() == users.count()
+    assert spark.read.parquet(f"{scratch_dir}/similar_to_chosen").count() == 20
 
 
 def test_lsh_neighbours_carry_exact_distances(spark, sf001):
