@@ -72,7 +72,7 @@ def blocks(page: str) -> Iterator[tuple[str, bool, str]]:
     # Each open element: its tag, the path down to it, and whether it is an aside.
     stack: list[tuple[str, str, bool]] = [("", "", False)]
     text: list[str] = []
-    at, skip_to = 0, ""
+    at = 0
 
     def flush() -> Iterator[tuple[str, bool, str]]:
         line = SPACES.sub(" ", html.unescape("".join(text))).strip()
@@ -89,8 +89,6 @@ def blocks(page: str) -> Iterator[tuple[str, bool, str]]:
         tag = (m[2] or "").lower()
         if not tag:
             continue
-        if tag in INLINE and not m[1] and tag not in OPAQUE:
-            continue
         if tag in INLINE:
             continue
         yield from flush()
@@ -111,8 +109,6 @@ def blocks(page: str) -> Iterator[tuple[str, bool, str]]:
             stack.pop()
         _, path, aside = stack[-1]
         stack.append((tag, f"{path}/{tag}", aside or _is_aside(tag, m[3], path)))
-        if not m[3].rstrip().endswith("/"):
-            continue
     yield from flush()
 
 
