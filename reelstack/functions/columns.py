@@ -79,22 +79,6 @@ def round_half_even_binary(x: str | Column, digits: int = 2) -> Column:
     return F.regexp_replace(F.format_number(c, digits), ",", "").cast("double")
 
 
-def rank_by_frequency(tokens: Column) -> Column:
-    """Distinct tokens of an array ranked by count descending, ties by first
-    appearance; returns the ranked array of tokens."""
-    ranked = F.sort_array(
-        F.transform(
-            F.array_distinct(tokens),
-            lambda t: F.struct(
-                (-F.size(F.filter(tokens, lambda x: x == t))).alias("neg_count"),
-                F.array_position(tokens, t).alias("first_pos"),
-                t.alias("token"),
-            ),
-        )
-    )
-    return F.transform(ranked, lambda s: s["token"])
-
-
 def seeded_unit_draw(seed: int, *cols: str | Column) -> Column:
     """A repeatable draw in [0, 1) from the seed and the given values only,
     independent of partitioning and row order."""
@@ -109,21 +93,6 @@ def seeded_index(seed: int, modulus: Column, *cols: str | Column) -> Column:
     return F.pmod(h, modulus)
 
 
-def frame_sample_stddev(x: str | Column, w) -> Column:
-    """Sample standard deviation over a bounded window frame from exact sums.
-
-    For half-star ratings and release years over at most a few hundred rows,
-    count, sum and sum of squares are exact in double precision, so the result
-    is the correctly rounded deviation and exact ties round as specified.
-    """
-    c = F.col(x) if isinstance(x, str) else x
-    n = F.count(c).over(w)
-    s1 = F.sum(c).over(w)
-    s2 = F.sum(c * c).over(w)
-    var = (n * s2 - s1 * s1) / (n * (n - F.lit(1)))
-    return F.when(n >= 2, F.sqrt(F.greatest(var, F.lit(0.0))))
-
-
 def exact_sample_stddev(x: str | Column) -> Column:
     """Sample standard deviation aggregate for values on a 0.25 grid (half-star
     ratings), computed from exact decimal sums so the result is the correctly

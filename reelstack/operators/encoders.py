@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import (
-    CountVectorizerModel,
     MinMaxScaler,
     QuantileDiscretizer,
     StringIndexer,
@@ -153,14 +152,6 @@ def movie_genre_multihot_alpha(movies: DataFrame, vocabulary: list[str]) -> Data
     )
 
 
-def multihot_vectorizer(vocabulary: list[str], input_col: str, output_col: str):
-    """A binary CountVectorizer over a fixed vocabulary: a token array becomes
-    a sparse 0/1 vector (repeats set one entry)."""
-    return CountVectorizerModel.from_vocabulary(
-        _check_vocabulary(vocabulary), inputCol=input_col, outputCol=output_col, binary=True
-    )
-
-
 # ---------------------------------------------------------------- one-hot
 
 
