@@ -154,8 +154,8 @@ def score_toxicity(
     ``labels`` holds doc_id and toxic. At most ``sample_rows`` labelled documents,
     chosen by a hash of their id, are learned from, and none that is held out. An
     id labelled twice counts as toxic if any label says so. Missing and empty texts
-    get the score of a text without known features. Without labels every score is
-    0.5, which predicts nothing, so ``predicted`` is then 0.
+    get the score of a text without known features. Without labels nothing is known
+    to be toxic, and every score is 0.
     """
     chosen = (
         labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull() & ~held_out())
@@ -167,11 +167,12 @@ def score_toxicity(
     # The chosen labels are bounded by sample_rows, so they can be sent to every task.
     labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     model = fit(labelled)
-    learned = len(model[0]) > 0
     scored = score(docs, model)
+    if not len(model[0]):
+        scored = scored.withColumn("score", F.lit(0.0))
     return scored.select(
         "doc_id",
         held_out().alias("held_out"),
         "score",
-        ((F.col("score") >= 0.5) & F.lit(learned)).cast("int").alias("predicted"),
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
     )

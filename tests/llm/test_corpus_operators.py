@@ -215,6 +215,8 @@ def test_toxicity_learns_held_out(spark):
     right = sum(r.predicted == (r.doc_id % 3 == 0) for r in held)
     assert right >= 0.95 * len(held) > 0
     assert scored.where("score is null or not score between 0 and 1").count() == 0
+    unlabelled = toxicity.score_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"))
+    assert unlabelled.where("score = 0 and predicted = 0").count() == docs.count()
 
 
 def test_quality_counts(spark):
