@@ -17,6 +17,8 @@ from reelstack.operators import graph as G
 from reelstack.operators import items as I
 from reelstack.operators import samples as S
 from reelstack.operators.ratings import valid_ratings
+from reelstack.plans.common import load_valid
+from reelstack.sources import tables
 from reelstack.sources.tables import MOVIES_SCHEMA, RATINGS_SCHEMA
 
 
@@ -84,6 +86,24 @@ def test_favourite_genres_with_a_long_frame(spark):
     assert [row[f"userGenre{i}"] for i in range(1, 4)] == ["Action", "Drama", None]
 
 
+def test_favourite_genres_of_a_large_vocabulary(spark):
+    movies = movies_df(
+        spark, [(i, f"M{i} (2000)", f"g{i}|g{i + 1}|g{i}" if i % 2 else f"g{i}") for i in range(1500)]
+    )
+    valid = ratings_df(spark, [(9, i, 5.0 if i % 3 else 1.0, i) for i in range(1, 9)] + [(9, 1400, 4.0, 20)])
+    row = S.favourite_genre_slots(valid, movies).where("movieId = 1400").first()
+    # Likes: 1 (g1 g2 g1), 2 (g2), 4 (g4), 5 (g5 g6 g5), 7 (g7 g8 g7), 8 (g8).
+    assert [row[f"userGenre{i}"] for i in range(1, 6)] == ["g1", "g2", "g5", "g7", "g8"]
+
+
+def test_favourite_genres_do_not_depend_on_how_they_are_counted(spark, sf001, monkeypatch):
+    valid, movies = load_valid(spark, sf001), tables.read_movies(spark, sf001)
+    counted = S.favourite_genre_slots(valid, movies, frame=30, chunk_rows=50)
+    monkeypatch.setattr(S, "MAX_COUNTED_GENRES", 0)
+    listed = S.favourite_genre_slots(valid, movies, frame=30, chunk_rows=50)
+    assert counted.exceptAll(listed).isEmpty() and counted.count() == listed.count() > 0
+
+
 def test_pieces_of_a_sequence_overlap(spark):
     valid = ratings_df(spark, [(1, i, 4.0, i) for i in range(12)])
     pieces = G.sequence_chunks(valid, max_length=6, overlap=2).orderBy("piece").collect()
