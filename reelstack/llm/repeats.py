@@ -33,7 +33,7 @@ from reelstack.llm.text import Hashes, Texts, Words, list_array, map_texts, stor
 BLOCK_BYTES = 1 << 20
 #: Text whose seeds one task brings together.
 BUCKET_BYTES = 8 << 20
-SEEDS = "bucket int, block long, anchor array<long>, stretch array<int>, rank array<long>, many array<boolean>"
+SEEDS = "bucket int, block long, anchor array<long>, stretch array<long>, rank array<long>, many array<boolean>"
 ANSWERS = "block long, bucket int, entry array<int>, least array<long>, open array<boolean>"
 WINDOWS = "bucket int, block long, anchor array<long>, rank array<long>, many array<boolean>"
 REPEATED = "block long, bucket int, entry array<int>"
@@ -284,7 +284,7 @@ def remove_repeats(
     def seeds(block: Block, row: dict) -> pa.RecordBatch:
         columns = {
             "anchor": block.anchor.view(np.int64),
-            "stretch": (block.stretch >> np.uint64(32)).astype(np.uint32).view(np.int32),
+            "stretch": block.stretch.view(np.int64),
             "rank": block.own_rank,
             "many": block.many,
         }

@@ -73,6 +73,17 @@ def test_repeated_bytes(docs, rows):
     assert sorted((order(r.doc_id), bytes(r.kept)) for r in found) == sorted(want)
 
 
+def test_unlike_surroundings_of_one_seed_stay(spark):
+    # Made-up texts: one seed, different letters around it, and hashes with equal upper halves.
+    texts = [
+        "ejgaxangozmiczapzcdoyhesndosnaqgbljagvyvtwttubhvho",
+        "naeybfteubdquzdpzcdoyhesndosnaqgbljxdrurdqenkunzya",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = repeats.remove_repeated_bytes(docs.repartition(2, "doc_id")).collect()
+    assert sorted(bytes(r.kept).decode() for r in found) == texts
+
+
 def test_repeated_passages(docs, rows):
     found = repeats.remove_repeated_passages(docs).collect()
     split = [(order(i), t.encode().split()) for i, t in rows]
