@@ -31,7 +31,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
     Rows with the same id and text count as one document.
     """
-    groups = near_duplicates.group_near_duplicates(docs)
+    groups = near_duplicates.group_near_duplicates(docs, shingle_words=5)
     order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_hash")
     chosen = (
         groups.groupBy(F.coalesce("group", F.struct("doc_id", "row_hash").cast("string").cast("binary")))

@@ -1,6 +1,6 @@
 """Group near-duplicate documents with SuperMinHash signatures.
 
-Each text becomes its set of distinct word pairs; equal sets are handled as one.
+Each text becomes its set of distinct runs of a few words; equal sets are handled as one.
 A SuperMinHash signature gives every element a rank order over all places of the
 signature, so places are correlated and the estimate varies less than with
 independent hashes. Elements are taken through their orders step by step, and a
@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from reelstack.llm.components import connected
 from reelstack.llm.text import Texts, Words, list_array, map_texts, mix, stored
 
-SHINGLE_WORDS = 2
 #: Least similarity of a link, in percent of the union.
 SIMILARITY = 80
 #: 48 bands of 7 places: two sets of similarity 0.8 agree in none of them once in
@@ -75,20 +74,22 @@ def bands(signature: np.ndarray) -> np.ndarray:
     return value.view(np.int64)
 
 
-def _shingles(texts: Texts) -> list[np.ndarray]:
-    """The sorted distinct shingles of each text; one word alone is a shingle too."""
+def _shingles(texts: Texts, size: int) -> list[np.ndarray]:
+    """The sorted distinct shingles of each text; a shorter text is one shingle."""
     words = Words(texts)
-    pairs, at = words.shingles(SHINGLE_WORDS)
+    runs, at = words.shingles(size)
     cuts = np.searchsorted(words.text[at], np.arange(len(texts) + 1))
-    sets = [np.unique(pairs[a:b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
-    for i in np.flatnonzero(words.counts == 1):
-        sets[i] = mix(words.hash[words.first[i] : words.first[i] + 1])
+    sets = [np.unique(runs[a:b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+    for n in np.unique(words.counts[(words.counts > 0) & (words.counts < size)]):
+        runs, at = words.shingles(int(n))
+        for i in np.flatnonzero(words.counts[words.text[at]] == n):
+            sets[words.text[at[i]]] = runs[i : i + 1]
     return sets
 
 
-def _sign(batch: pa.RecordBatch) -> dict:
+def _sign(batch: pa.RecordBatch, size: int) -> dict:
     texts = Texts(batch.column("text"), lower=True)
-    sets = _shingles(texts)
+    sets = _shingles(texts, size)
     counts = np.array([len(x) for x in sets])
     keys = [hashlib.blake2b(x.tobytes(), digest_size=16).digest() if len(x) else None for x in sets]
     values = bands(signatures(np.concatenate(sets), counts))
@@ -138,7 +139,7 @@ def link_sets(sets: list[np.ndarray]) -> np.ndarray:
     return roots
 
 
-def _link_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _link_groups(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """Link the sets of each (family, block); rows arrive ordered by them."""
 
     def rows():
@@ -151,7 +152,7 @@ def _link_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, sets = [], []
         for _, _, key, packed in group:
             keys.append(key)
-            sets += _shingles(Texts(pa.array([unpack(packed).decode()])))
+            sets += _shingles(Texts(pa.array([unpack(packed).decode()])), size)
         roots = link_sets(sets)
         links = [(keys[i], keys[r]) for i, r in enumerate(roots) if i != r]
         yield pa.RecordBatch.from_pydict(
@@ -162,16 +163,16 @@ def _link_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _links(members: DataFrame) -> DataFrame:
+def _links(members: DataFrame, size: int) -> DataFrame:
     """Links within each (family, block) of (family, block, set_id, packed) rows."""
     return (
         members.repartition("family", "block")
         .sortWithinPartitions("family", "block", "set_id")
-        .mapInArrow(_link_groups, "a binary, b binary")
+        .mapInArrow(lambda batches: _link_groups(batches, size), "a binary, b binary")
     )
 
 
-def _verified(sets: DataFrame, families: DataFrame) -> DataFrame:
+def _verified(sets: DataFrame, families: DataFrame, size: int) -> DataFrame:
     """All links between sets of one family, confirmed on the full sets.
 
     A family within ``BLOCK_SHINGLES`` is compared in one task. A larger one is cut
@@ -191,7 +192,7 @@ def _verified(sets: DataFrame, families: DataFrame) -> DataFrame:
     own = F.pmod(place, F.col("blocks")).cast("int")
     every = F.sequence(F.lit(0), F.col("blocks") - 1)
     blocks = F.explode(F.when(shared, every).otherwise(F.array(own))).alias("block")
-    links = stored(_links(members.select("family", blocks, "set_id", "packed")), "near")
+    links = stored(_links(members.select("family", blocks, "set_id", "packed"), size), "near")
     large = stored(cut.where("blocks > 1"), "large")
     if large.isEmpty():
         return links
@@ -222,15 +223,16 @@ def _verified(sets: DataFrame, families: DataFrame) -> DataFrame:
     tasks = F.array_distinct(
         F.when(F.col("outside"), F.concat(with_chunks, with_blocks)).otherwise(with_chunks)
     )
-    more = _links(rows.select("family", F.explode(tasks).alias("block"), "set_id", "packed"))
+    more = _links(rows.select("family", F.explode(tasks).alias("block"), "set_id", "packed"), size)
     return links.unionByName(stored(more, "near"))
 
 
 def group_near_duplicates(
-    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle_words: int = 5
 ) -> DataFrame:
     """One row per document: doc_id, row_hash, group, n_shingles, component_id, kept.
 
+    Documents are linked if they share enough of their runs of ``shingle_words`` words.
     ``component_id`` is the smallest id among all documents that links lead to, and
     ``kept`` marks the documents that bear it. Texts without words are linked with
     nothing and have no ``group``. A document without an id is kept only if no other
@@ -243,7 +245,7 @@ def group_near_duplicates(
     signed = stored(
         map_texts(
             rows,
-            _sign,
+            lambda batch: _sign(batch, shingle_words),
             "doc_id long, row_hash long, set_id binary, n_shingles long, bands array<long>, packed binary",
         ),
         "signed",
@@ -266,7 +268,7 @@ def group_near_duplicates(
         ),
         "families",
     )
-    roots = connected(_verified(sets, families)).withColumnRenamed("node", "set_id")
+    roots = connected(_verified(sets, families, shingle_words)).withColumnRenamed("node", "set_id")
     least = (
         signed.where("set_id is not null")
         .groupBy("set_id")

@@ -58,7 +58,8 @@ def piece_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate group of every document and whether it is the one to keep."""
-    return near_duplicates.group_near_duplicates(read_table(spark, tables_dir, "documents")).select(
+    docs = read_table(spark, tables_dir, "documents")
+    return near_duplicates.group_near_duplicates(docs, shingle_words=2).select(
         "doc_id", "n_shingles", "component_id", "kept"
     )
 

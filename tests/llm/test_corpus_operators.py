@@ -101,11 +101,13 @@ def test_repeated_passages(docs, rows):
     assert sorted((order(r.doc_id), r.n_words, bytes(r.kept)) for r in found) == sorted(want)
 
 
-def test_near_duplicates(docs, rows, monkeypatch):
+@pytest.mark.parametrize("size", [2, 5])
+def test_near_duplicates(docs, rows, monkeypatch, size):
     sets = []
     for i, t in rows:
         w = t.lower().encode().split()
-        sets.append((i, set(zip(w, w[1:], strict=False)) or {tuple(w)} - {()}))
+        runs = {tuple(w[k : k + size]) for k in range(len(w) - size + 1)}
+        sets.append((i, runs or {tuple(w)} - {()}))
     group = list(range(len(sets)))
     for a, (_, x) in enumerate(sets):
         for b, (_, y) in enumerate(sets[:a]):
@@ -121,7 +123,7 @@ def test_near_duplicates(docs, rows, monkeypatch):
     )
 
     def found():
-        result = near_duplicates.group_near_duplicates(docs).collect()
+        result = near_duplicates.group_near_duplicates(docs, shingle_words=size).collect()
         return sorted((order(r.doc_id), r.n_shingles, order(r.component_id)) for r in result)
 
     assert found() == want
@@ -131,6 +133,18 @@ def test_near_duplicates(docs, rows, monkeypatch):
     assert found() == want
 
 
+def test_revised_documents_stay(spark):
+    import corpus_pipeline
+
+    # Made-up texts: the second has 4 of 100 words changed, the others are copies of a few words.
+    text = [f"w{i}" for i in range(100)]
+    revised = ["new" if i % 25 == 12 else w for i, w in enumerate(text)]
+    rows = [(1, " ".join(text)), (2, " ".join(revised)), (3, "a b c"), (4, "A  b c"), (5, "a b d")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted(r.doc_id for r in kept) == [1, 2, 3, 5]
+
+
 def test_components(spark):
     rng = random.Random(1)
     links = [(rng.randrange(400), rng.randrange(400)) for _ in range(260)]
