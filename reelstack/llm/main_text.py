@@ -5,8 +5,8 @@ length and punctuation are summed per path and set against the number of blocks:
 prose has long blocks with punctuation, menus and notices have short ones without.
 The two ratios are smoothed over neighbouring paths, multiplied, and paths over
 the threshold are content. The element that holds most of the content is the
-article; its blocks are the result, without parts that are marked as something
-else (navigation, adverts, comments, forms and the like).
+article; its blocks and all other content are the result, without parts that are
+marked as something else (navigation, adverts, comments, forms and the like).
 """
 
 from __future__ import annotations
@@ -153,14 +153,23 @@ def extract(page: str) -> str:
                 weight[above] = weight.get(above, 0) + len(text)
     whole = weight[""]
     article = max((p for p, w in weight.items() if w >= 0.8 * whole), key=lambda p: p.count("/"))
-    if article.rpartition("/")[2] in LEAVES:
+    while article.rpartition("/")[2] in LEAVES:
         article = article.rpartition("/")[0]
-    inside = [t for p, aside, t in found if not aside and (p + "/").startswith(article + "/")]
-    return " ".join(inside)
+    # Where the page names its article, that is taken whole.
+    steps = article.split("/")
+    for tag in ("article", "main"):
+        if tag in steps:
+            article = "/".join(steps[: steps.index(tag) + 1])
+            break
+    return " ".join(
+        text
+        for path, aside, text in found
+        if not aside and (path in chosen or (path + "/").startswith(article + "/"))
+    )
 
 
 #: Elements that hold text of an article but never a whole one.
-LEAVES = frozenset("p h1 h2 h3 h4 h5 h6 li ul ol pre blockquote td tr table tbody dd dl".split())
+LEAVES = frozenset("p h1 h2 h3 h4 h5 h6 li ul ol pre blockquote td th tr table thead tbody tfoot dt dd dl".split())
 
 
 def extract_main_text(

@@ -287,6 +287,19 @@ def test_main_text():
     assert main_text.extract("") == "" and main_text.extract("<p") == ""
 
 
+def test_main_text_is_whole():
+    long = "A long sentence, with more to say. " * 9
+    page = f"<body><article><p>Intro.</p><section><p>{long}</p></section></article>"
+    assert main_text.extract(page) == f"Intro. {long.strip()}"
+    items = f"<ul><li>{long}</li><li>{long}</li></ul>"
+    page = f"<body><div><p>Before the list, a paragraph.</p>{items}<p>After it.</p></div>"
+    text = main_text.extract(page)
+    assert text.startswith("Before the list, a paragraph. A long") and text.endswith("After it.")
+    links = "<table><tr><td>Home<td>More</table><dl><dt>Shop<dd>Cart</dl><ul><li>Up<li>Down</ul>"
+    page = f"<body>{links}<div><p>{long * 5}</p></div><section><p>{long}</p></section>"
+    assert main_text.extract(page) == (long * 6).strip()
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string")
     labels = spark.createDataFrame([], "doc_id long, toxic int")
