@@ -47,7 +47,7 @@ PARAGRAPH_ENDS = frozenset(
     "p div article section aside header footer nav main ul ol dl table form h1 h2 h3 h4 h5 h6"
     " blockquote pre figure address hr fieldset details".split()
 )
-#: Elements that never belong to an article's text.
+#: Elements that do not belong to an article's text; only a form may hold all of it.
 ASIDE = frozenset("nav footer aside form button dialog menu head".split())
 #: Words in class, id or role that mark a part as something other than the article.
 ASIDE_MARKS = frozenset(
@@ -56,25 +56,60 @@ ASIDE_MARKS = frozenset(
     " popup modal newsletter subscribe signup share social related recommended comment comments"
     " respond discussion replies widget toolbar search login".split()
 )
+#: Marks of readers' remarks, which can be longer than the article they stand below.
+REMARK_MARKS = frozenset("comment comments respond discussion replies".split())
+#: Elements that are never marked, whatever their class says about the layout.
+UNMARKED = frozenset("html body main article".split())
 WORD = re.compile(r"[a-z]+")
 
 
-def _is_aside(tag: str, attributes: str, within: str) -> bool:
-    if tag in ASIDE or (tag == "header" and "/article" not in within and "/main" not in within):
-        return True
-    return bool(attributes) and any(
-        not ASIDE_MARKS.isdisjoint(WORD.findall(m[1].lower())) for m in MARKS.finditer(attributes)
-    )
-
+def _mark(tag: str, attributes: str, within: str) -> float | None:
+    """The share of the page's prose up to which an element is no part of the article.
 
-def blocks(page: str) -> Iterator[tuple[str, bool, str]]:
+    A form or a class such as ``with-sidebar`` may also wrap the article itself.
+    """
+    if tag in UNMARKED:
+        return None
+    if tag != "form" and tag in ASIDE:
+        return 1.0
+    if tag == "header" and "/article" not in within and "/main" not in within:
+        return 1.0
+    words = {w for m in MARKS.finditer(attributes or "") for w in WORD.findall(m[1].lower())}
+    if not REMARK_MARKS.isdisjoint(words):
+        return 0.9
+    return 0.5 if tag == "form" or not ASIDE_MARKS.isdisjoint(words) else None
+
+
+def blocks(page: str) -> list[tuple[str, bool, str]]:
     """(path, whether it is marked as no article, text) of every block, in order."""
-    # Each open element: its tag, the path down to it, and whether it is an aside.
-    stack: list[tuple[str, str, bool]] = [("", "", False)]
+    marks = [(0, 0.0)]
+    found = list(_marked_blocks(page, marks))
+    prose = [len(text) if PUNCTUATION.search(text) else 0 for _, _, text in found]
+    if not any(prose):
+        prose = [len(text) for _, _, text in found]
+    weight = [0] * len(marks)
+    for (_, mark, _), length in zip(found, prose, strict=True):
+        weight[mark] += length
+    for mark in range(len(marks) - 1, 0, -1):
+        weight[marks[mark][0]] += weight[mark]
+    aside = [False]
+    for mark, (around, share) in enumerate(marks[1:], 1):
+        aside.append(aside[around] or weight[mark] <= share * weight[0])
+    return [(path, aside[mark], text) for path, mark, text in found]
+
+
+def _marked_blocks(page: str, marks: list[tuple[int, float]]) -> Iterator[tuple[str, int, str]]:
+    """(path, innermost marked element, text) of every block.
+
+    Marked elements are added to ``marks``, each with the marked one around it and
+    its share; place 0 stands for the page.
+    """
+    # Each open element: its tag, the path down to it, and the innermost marked one.
+    stack: list[tuple[str, str, int]] = [("", "", 0)]
     text: list[str] = []
     at = 0
 
-    def flush() -> Iterator[tuple[str, bool, str]]:
+    def flush() -> Iterator[tuple[str, int, str]]:
         line = SPACES.sub(" ", html.unescape("".join(text))).strip()
         text.clear()
         if line:
@@ -107,8 +142,12 @@ def blocks(page: str) -> Iterator[tuple[str, bool, str]]:
         ended = CLOSES.get(tag, set()) | ({"p"} if tag in PARAGRAPH_ENDS else set())
         if stack[-1][0] in ended:
             stack.pop()
-        _, path, aside = stack[-1]
-        stack.append((tag, f"{path}/{tag}", aside or _is_aside(tag, m[3], path)))
+        _, path, mark = stack[-1]
+        share = _mark(tag, m[3], path)
+        if share is not None:
+            marks.append((mark, share))
+            mark = len(marks) - 1
+        stack.append((tag, f"{path}/{tag}", mark))
     yield from flush()
 
 
@@ -139,7 +178,7 @@ def content_paths(found: list[tuple[str, bool, str]]) -> set[str]:
 
 def extract(page: str) -> str:
     """The main text of one page: its blocks in order, joined by single spaces."""
-    found = list(blocks(page))
+    found = blocks(page)
     chosen = content_paths(found)
     if not chosen:
         return ""

@@ -300,6 +300,21 @@ def test_main_text_is_whole():
     assert main_text.extract(page) == (long * 6).strip()
 
 
+def test_main_text_in_marked_wrappers():
+    text = "A long sentence, with more to say. And one more, to end."
+    inner = f"<div class=menu>Home</div><div class=text><p>{text}</p></div><div class=ad>Buy.</div>"
+    for page in (
+        f'<html class="login"><body class="no-sidebar">{inner}',
+        f"<body><form action=x>{inner}</form>",
+        f'<body><div class="with-sidebar">{inner}</div>',
+        f'<main class="header-large"><article class="social">{inner}</article></main>',
+    ):
+        assert main_text.extract(page) == text
+    # Remarks are no part of the article, even where they are longer.
+    remarks = f'<div class="comments"><p>{text * 3}</p></div>'
+    assert main_text.extract(f"<body><div><p>{text}</p></div>{remarks}") == text
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string")
     labels = spark.createDataFrame([], "doc_id long, toxic int")
