@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from reelstack.llm.text import list_array, map_texts
 
 SPACE = "▁"
-CHUNK = re.compile(r" ?[^ \n]+| |\n")
+CHUNK = re.compile(r" *+[^ \n]++| ++|\n")
 LOWEST = float("-inf")
 #: Chunks whose ids are remembered by each worker process; the memory is emptied when full.
 CACHED_CHUNKS = 500_000
@@ -34,8 +34,8 @@ _codecs: dict[str, PieceCodec] = {}
 class PieceCodec(dict):
     """Encoder and decoder for one vocabulary file.
 
-    As a mapping it gives the ids of a chunk (a word with the space before it, a
-    space alone or a line break), packed as 32-bit integers, and remembers short
+    As a mapping it gives the ids of a chunk (a word with all spaces before it,
+    spaces alone or a line break), packed as 32-bit integers, and remembers short
     chunks. Pieces that reach beyond a chunk are not used, so every path of the
     search runs through the chunks' ends.
     """
@@ -99,7 +99,8 @@ class PieceCodec(dict):
         scores, starts, ids = [0.0], [0], [()]
         done = at = 0
         while done + at < size:
-            stop = min(at + 2 * longest, size - done)
+            # Paths through a long run of spaces may stay apart; steps then grow with the window.
+            stop = min(at + max(2 * longest, at), size - done)
             more = stop + longest + 1 - len(scores)
             scores += [LOWEST] * more
             starts += [0] * more

@@ -209,6 +209,18 @@ def test_streaming_search_is_optimal():
         assert sum(scores[i] for i in codec.viterbi(text)) == pytest.approx(best[-1])
 
 
+def test_runs_of_spaces_take_the_best_pieces():
+    codec = pieces.codec(tokenizer_path())
+    one = len(codec.encode("if x:\n word"))
+    for n in (2, 3, 8, 16):
+        text = "if x:\n" + " " * n + " word"
+        ids = codec.encode(text).tolist()
+        assert len(ids) == one + 1 and codec.decode(ids) == text
+    text = "a" + " " * 300_000 + "b  \n   "
+    ids = codec.encode(text).tolist()
+    assert len(ids) < 300_000 / 16 + 10 and codec.decode(ids) == text
+
+
 def test_license_templates():
     assert all(licenses.KEYS.search(t.lower().encode()) for t in licenses.TEMPLATES.values())
     text = "Foo. Permission to use, copy, modify, and/or distribute this software for any purpose "
