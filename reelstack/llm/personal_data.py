@@ -27,12 +27,16 @@ ADDRESS = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 DIGITS = re.compile(r"[0-9]")
-#: Identifier-like tokens: long runs of letters and digits that hold a digit.
-TOKEN = re.compile(r"(?<![A-Za-z0-9_])[A-Za-z0-9_]{8,}+")
+#: Identifier-like tokens: letters and digits, also over single signs within. Those
+#: that are long enough and hold a digit count.
+TOKEN = re.compile(r"[A-Za-z0-9_]++(?:[-./+][A-Za-z0-9_]++)*+")
+LEAST_LENGTH = 8
 KEY = re.compile(r"(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{64})")
-#: What stands before an identifier: one word and the signs between them.
-CONTEXT = re.compile(r"([^\W\d_]+[ \t]*[=:#\"'][ =:#\"'\t]*)\Z")
-CONTEXT_CHARS = 40
+#: What stands before an identifier: up to three words, and signs or spaces.
+CONTEXT = re.compile(
+    r"(?<![^\W\d_])((?:[^\W\d_]++[ \t]++){0,2}[^\W\d_]++)([ \t]*[=:#\"'.][ =:#\"'\t]*|[ \t]+)\Z"
+)
+CONTEXT_CHARS = 60
 
 ROUNDS = 3
 #: Trust from which a pattern reports the identifiers in it.
@@ -82,21 +86,25 @@ def find_formats(text: str) -> list[tuple[int, int, int]]:
 
 
 def find_tokens(text: str, spans: list[tuple[int, int, int]]) -> list[dict]:
-    """Identifiers that follow a label such as ``number:``, seeds among them."""
+    """Identifiers with each pattern of one to three words before them, seeds among them."""
     found = []
     starts = {a: (b, True) for a, b, _ in spans}
     for m in TOKEN.finditer(text):
-        if DIGITS.search(m[0]) and m.start() not in starts:
+        if m.end() - m.start() >= LEAST_LENGTH and m.start() not in starts and DIGITS.search(m[0]):
             starts[m.start()] = (m.end(), bool(KEY.fullmatch(m[0])))
+    ends = {a: b for a, b, _ in sorted(spans)}
+    covered = 0
     for start, (end, seed) in sorted(starts.items()):
+        covered = max(covered, ends.get(start, 0))
         before = CONTEXT.search(text[max(0, start - CONTEXT_CHARS) : start])
         if before:
-            known = any(a <= start < b for a, b, _ in spans)
-            pattern = re.sub(r"\s+", " ", before[1].lower())
-            found.append(
-                {"start": start, "end": end, "seed": seed, "known": known,
-                 "pattern": pattern, "value": text[start:end]}
-            )
+            words = before[1].lower().split()
+            signs = re.sub(r"\s+", " ", before[2])
+            for first in range(len(words)):
+                found.append(
+                    {"start": start, "end": end, "seed": seed, "known": start < covered,
+                     "pattern": " ".join(words[first:]) + signs, "value": text[start:end]}
+                )
     return found
 
 
@@ -126,8 +134,8 @@ def trusted_patterns(tokens: DataFrame) -> DataFrame:
     """Score patterns and identifiers in turns; return the patterns worth trusting.
 
     ``tokens`` holds pattern, value and seed. Seeds keep full trust. In each round a
-    pattern gets the mean trust of its identifiers, and every other identifier that
-    of its best pattern.
+    pattern with enough identifiers gets their mean trust, and every other identifier
+    that of its best pattern.
     """
     edges = stored(
         tokens.groupBy("pattern", F.xxhash64("value").alias("value")).agg(F.max("seed").alias("seed")),
@@ -135,8 +143,10 @@ def trusted_patterns(tokens: DataFrame) -> DataFrame:
     )
     trust = edges.select("pattern", "value", "seed", F.col("seed").cast("double").alias("trust"))
     for _ in range(ROUNDS):
-        patterns = trust.groupBy("pattern").agg(
-            F.avg("trust").alias("mean"), F.count("*").alias("support")
+        patterns = (
+            trust.groupBy("pattern")
+            .agg(F.avg("trust").alias("mean"), F.count("*").alias("support"))
+            .where(F.col("support") >= LEAST_SUPPORT)
         )
         values = (
             edges.join(patterns, "pattern")

@@ -278,6 +278,19 @@ def test_personal_data(spark):
     assert clean[0] == "mail <email> or 10.0.0.300, <ip>; card <card>" and clean[1] is None
 
 
+def test_identifiers_are_found_whole(spark):
+    # All keys and numbers here are made up for the test.
+    ids = ["0b0e7a52-13c4-4d7e-9a55-6f1d2c3b4a59", "123-45-6789", "sk-proj-abc12345", "AB1234567"]
+    texts = [f'token = "{i:040x}" end' for i in range(20)] + [f'token = "{x}" end' for x in ids]
+    texts += [f"my passport no {i:040x} end" for i in range(20)] + [f"my passport no {x} end" for x in ids]
+    texts += [f"It opened on 2020-01-{i} again" for i in range(10, 30)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in personal_data.redact_personal_data(docs).collect()}
+    assert {clean[i] for i in range(24)} == {'token = "<id>" end'}
+    assert {clean[i] for i in range(24, 48)} == {"my passport no <id> end"}
+    assert all(clean[i] == texts[i] for i in range(48, 68))
+
+
 def test_personal_data_digest(spark, tmp_path):
     # The address and the numbers are made up for the test.
     text = "é +1 (555) 555-0199 x@example.org 10.0.0.1 y@example.org"
