@@ -4,12 +4,14 @@ over the whole tables ``documents``, ``pages``, ``benchmark`` and ``labels``."""
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstack.llm import (
     decontamination,
+    divergence,
     fertility,
     licenses,
     main_text,
@@ -17,19 +19,23 @@ from reelstack.llm import (
     personal_data,
     pieces,
     repeats,
+    token_files,
     toxicity,
 )
+from reelstack.session import ensure_checkpoint_dir
 
 PIECE_MODEL = "piece_bpe_32k.model"
+WORD_MODEL = "word_bpe_49k.json"
+END_OF_DOCUMENT = 2
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def tokenizer_path(folder: str | None = None) -> str:
-    """The piece vocabulary in ``folder``, by default the one in ``TOKENIZER_DIR``."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], PIECE_MODEL)
+def tokenizer_path(folder: str | None = None, name: str = PIECE_MODEL) -> str:
+    """A vocabulary in ``folder``, by default the pieces in ``TOKENIZER_DIR``."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -112,3 +118,18 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 def main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every page."""
     return main_text.extract_main_text(read_table(spark, tables_dir, "pages"))
+
+
+def token_id_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Place, number and checksum of the token ids of every document, read from the binary
+    files that they are written to."""
+    folder = f"{ensure_checkpoint_dir(spark).rstrip('/')}/token-files-{uuid.uuid4().hex}"
+    docs = read_table(spark, tables_dir, "documents")
+    token_files.write_token_files(docs, folder, tokenizer_path(name=WORD_MODEL), END_OF_DOCUMENT)
+    read = token_files.read_token_files(spark, folder, with_ids=False)
+    return read.select("doc_id", "start", F.col("n_ids").alias("n_tokens"), F.col("crc").alias("ids_crc32"))
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language differ, and the terms that set them apart."""
+    return divergence.compare_sources(read_table(spark, tables_dir, "documents"))
