@@ -42,7 +42,7 @@ HEADER_BYTES = struct.calcsize(HEADER)
 PLACE = "<Q"
 PLACE_BYTES = struct.calcsize(PLACE)
 DICTIONARY = "dictionary"
-SLICE_BYTES = 1 << 24
+SLICE_BYTES = 1 << 23
 #: Documents in a file, about.
 FILE_DOCS = 20_000
 #: Documents that the dictionary is trained on, the longest text among them, and its size.
@@ -50,7 +50,7 @@ SAMPLE_DOCS = 2_000
 SAMPLE_BYTES = 20_000
 DICTIONARY_BYTES = 64_000
 #: Words whose ids are remembered by each worker process; the memory is emptied when full.
-CACHED_WORDS = 2_000_000
+CACHED_WORDS = 700_000
 LEVEL = 3
 
 _encoders: dict[str, WordEncoder] = {}
@@ -148,13 +148,16 @@ def _as_bytes(flat: np.ndarray, counts: np.ndarray) -> Iterator[memoryview]:
         yield data[start:end]
 
 
-def train_dictionary(docs: DataFrame, tokenizer_path: str, end_id: int | None) -> bytes:
+def train_dictionary(docs: DataFrame, total: int, tokenizer_path: str, end_id: int | None) -> bytes:
     """A Zstandard dictionary for the ids of short documents.
 
-    It is trained on the ``SAMPLE_DOCS`` documents with the smallest hash among those of
-    at most ``SAMPLE_BYTES`` bytes. Too few documents give an empty dictionary.
+    It is trained on up to ``SAMPLE_DOCS`` of the ``total`` documents, drawn by a hash of
+    their ids among those of at most ``SAMPLE_BYTES`` bytes. Too few documents give an
+    empty dictionary.
     """
-    short = docs.where(F.octet_length("text").between(1, SAMPLE_BYTES))
+    one_in = max(total // (2 * SAMPLE_DOCS), 1)
+    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(one_in)) == 0
+    short = docs.where(drawn & F.octet_length("text").between(1, SAMPLE_BYTES))
     sample = short.select("text").orderBy(F.xxhash64("text"), "text").limit(SAMPLE_DOCS)
     flat, counts = encoder(tokenizer_path)(pa.array([r["text"] for r in sample.collect()], pa.string()))
     ids = [bytes(x) for x in _as_bytes(*_with_end(flat, counts, end_id))]
@@ -213,7 +216,7 @@ def write_token_files(
     bounds = rows.agg(F.percentile_approx("doc_id", shares)).first()[0] if shares else None
     bounds = np.array(bounds or [], np.int64)
 
-    dictionary = train_dictionary(rows, tokenizer_path, end_id)
+    dictionary = train_dictionary(rows, total, tokenizer_path, end_id)
     digest = hashlib.sha256(dictionary).digest()
     place, root = _folder(folder)
     place.create_dir(root)
