@@ -49,8 +49,9 @@ FILE_DOCS = 20_000
 SAMPLE_DOCS = 2_000
 SAMPLE_BYTES = 20_000
 DICTIONARY_BYTES = 64_000
-#: Words whose ids are remembered by each worker process; the memory is emptied when full.
-CACHED_WORDS = 700_000
+#: Words whose ids are remembered by each worker process. When so many are new, those not
+#: met since the last time are forgotten.
+CACHED_WORDS = 500_000
 LEVEL = 3
 
 _encoders: dict[str, WordEncoder] = {}
@@ -69,6 +70,7 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         words = ["Ab", "c,", "'s", "12", "é."]
         apart = [i for ids in self._encode(words) for i in ids]
         self.by_word = all(self._encode([gap.join(words)])[0] == apart for gap in (" ", "\n", " \n  "))
@@ -85,8 +87,6 @@ class WordEncoder:
 
     def _learn(self, words: list[str]) -> None:
         """Encode words not met before, a thousand at a time with a mark between them."""
-        if len(self.known) + len(words) > CACHED_WORDS:
-            self.known.clear()
         kind = f"<u{self.width}"
         odd = words
         if self.mark is not None:
@@ -117,7 +117,12 @@ class WordEncoder:
         words = coded.dictionary.to_pylist()
         ids = list(map(self.known.get, words))
         if None in ids:
-            self._learn([w for w, x in zip(words, ids, strict=True) if x is None])
+            missing = [w for w, x in zip(words, ids, strict=True) if x is None]
+            if len(self.known) + len(missing) > CACHED_WORDS:
+                self.known, self.older = {}, self.known
+            again = {w: self.older[w] for w in missing if w in self.older}
+            self.known |= again
+            self._learn([w for w in missing if w not in again])
             ids = [self.known[w] if x is None else x for w, x in zip(words, ids, strict=True)]
         binary = pa.array(ids, pa.large_binary())
         # Words one after the other: taking them by code copies their ids in text order.
