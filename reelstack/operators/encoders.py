@@ -95,14 +95,29 @@ def load_or_fit_genre_indexer(movies: DataFrame, path: str | None) -> StringInde
     return model
 
 
+def genre_columns(genres: list[str]) -> dict[str, str]:
+    """A column name ``genre_<name>`` for each genre. Spark's column names ignore case, so
+    of genres that differ only in case, all but the first in code-point order get a
+    number: ``genre_Drama``, ``genre_drama_2``."""
+    names, used = {}, set()
+    for genre in sorted(genres):
+        name, number = f"genre_{genre}", 1
+        while name.lower() in used:
+            number += 1
+            name = f"genre_{genre}_{number}"
+        used.add(name.lower())
+        names[genre] = name
+    return names
+
+
 def movie_genre_counts(movies: DataFrame, genres: list[str]) -> DataFrame:
-    """movieId and a column ``genre_<name>`` for each given genre: how often the movie
-    lists it. Movies without genres have zeros."""
-    tokens = genre_tokens("genres")
+    """movieId and a column for each given genre (see :func:`genre_columns`): how often the
+    movie lists it. Movies without genres have zeros."""
+    tokens, names = genre_tokens("genres"), genre_columns(genres)
     return movies.select(
         "movieId",
         *[
-            (F.size(tokens) - F.size(F.array_remove(tokens, g))).alias(f"genre_{g}")
+            (F.size(tokens) - F.size(F.array_remove(tokens, g))).alias(names[g])
             for g in genres
         ],
     )

@@ -9,6 +9,7 @@ from reelstack.plans import (
     feature_jobs,
     graph_jobs,
     ratings_jobs,
+    recommend_jobs,
     split_jobs,
     stream_jobs,
 )
@@ -72,4 +73,8 @@ JOBS = {
     "ctr_wide_deep": ctr_jobs.ctr_wide_deep,
     "ctr_deepfm_pairwise": ctr_jobs.ctr_deepfm_pairwise,
     "ctr_deepfm_pooled": ctr_jobs.ctr_deepfm_pooled,
+    "item_cooccurrence_counts": recommend_jobs.item_cooccurrence_counts,
+    "recommendation_backtest": recommend_jobs.recommendation_backtest,
+    "ranked_recommendations": recommend_jobs.ranked_recommendations,
+    "upload_stream_merge": recommend_jobs.upload_stream_merge,
 }

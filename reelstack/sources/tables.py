@@ -100,3 +100,14 @@ def read_item_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "feed_lines")
+
+
+def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int = 16) -> DataFrame:
+    """Stream the files of one raw table, which may be a single file or a folder."""
+    path = table_path(tables_dir, name)
+    # A pattern, unlike a plain path, may name a single file.
+    return (
+        spark.readStream.schema(SCHEMAS[name])
+        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .parquet(f"{path[:-1]}[{path[-1]}]")
+    )

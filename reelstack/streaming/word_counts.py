@@ -134,7 +134,8 @@ def _published(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def published_batch_counts(spark: SparkSession, root: str) -> DataFrame:
-    return _published(spark, f"{root}/counts", "batch_start timestamp, word string, count bigint")
+    counts = _published(spark, f"{root}/counts", "batch_start timestamp, word string, count bigint")
+    return counts.select("batch_start", "word", "count")
 
 
 def published_totals(spark: SparkSession, root: str) -> DataFrame:
