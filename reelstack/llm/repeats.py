@@ -45,13 +45,17 @@ class Rule:
 
     ``units`` turns texts into one hash per unit and the first unit of each text.
     With ``first_stays`` a passage stays in the documents with the smallest id that
-    have it; otherwise all places of a repeated passage are removed.
+    have it; otherwise all places of a repeated passage are removed. Texts are packed
+    into blocks of ``block`` bytes, and one task brings together the seeds of
+    ``bucket`` bytes; rules with many seeds need smaller ones.
     """
 
     units: Callable[[Texts], tuple[np.ndarray, np.ndarray]]
     window: int
     seed: int
     first_stays: bool
+    block: int = BLOCK_BYTES
+    bucket: int = BUCKET_BYTES
 
 
 def _blocks(batch: pa.RecordBatch) -> dict:
@@ -265,12 +269,12 @@ def remove_repeats(
             docs.select("doc_id", "text"),
             _blocks,
             "block long, doc_id array<long>, length array<long>, packed binary",
-            size=BLOCK_BYTES,
+            size=rule.block,
         ),
         "blocks",
     )
     total = blocks.agg(F.sum(F.expr("aggregate(length, 0L, (a, x) -> a + x)"))).first()[0] or 0
-    buckets = 1 + total // BUCKET_BYTES
+    buckets = 1 + total // rule.bucket
 
     def each(function: Callable[[Block, dict], pa.RecordBatch]) -> Callable:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -371,7 +375,7 @@ def remove_repeated_bytes(
 
     rows = docs.selectExpr(f"`{id_column}` as doc_id", f"`{text_column}` as text")
     # Shorter seeds repeat by chance in ordinary text, and each such match has to be extended.
-    rule = Rule(_bytes, length, min(20, length), True)
+    rule = Rule(_bytes, length, min(20, length), True, BLOCK_BYTES // 2, BUCKET_BYTES // 4)
     return remove_repeats(
         rows, rule, finish, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )
