@@ -11,10 +11,12 @@ Two results:
   restart every batch;
 * running totals per word over the whole feed.
 
-Every micro-batch stages its lines by the hour of their arrival, recounts the
-hours it touched from all staged lines, and then updates the result table. No
-state expires, so files may come in any order. A retried micro-batch replaces its
-own lines and recounts the same hours, so restarts change nothing.
+Every micro-batch stages its lines by the hour of their arrival and looks only at the
+hours that it touches, so its cost doesn't grow with the age of the stream. Per-second
+counts of those hours are made anew. Running totals are the last ones plus the words of
+the lines that no earlier micro-batch had. No state expires, so files may come in any
+order. A retried micro-batch replaces its own lines and starts from the same totals, so
+restarts change nothing.
 """
 
 from __future__ import annotations
@@ -27,6 +29,8 @@ from reelstack.sources.tables import FEED_LINES_SCHEMA
 
 HOUR = "coalesce(cast(floor(unix_seconds(received_at) / 3600) as bigint), -1)"
 
+TOTALS = "word string, count bigint, epoch bigint"
+
 
 def tokens(value: F.Column) -> F.Column:
     """Split at every single space, keeping empty tokens."""
@@ -55,11 +59,11 @@ def batch_word_counts(lines: DataFrame) -> DataFrame:
     )
 
 
-def word_totals(lines: DataFrame, *keys: str) -> DataFrame:
-    """(keys, word, count) of a static or micro-batch frame of lines."""
+def word_totals(lines: DataFrame) -> DataFrame:
+    """(word, count) of a static or micro-batch frame of lines."""
     return (
-        lines.select(*keys, F.explode(tokens(F.col("value"))).alias("word"))
-        .groupBy(*keys, "word")
+        lines.select(F.explode(tokens(F.col("value"))).alias("word"))
+        .groupBy("word")
         .agg(F.count(F.lit(1)).alias("count"))
     )
 
@@ -69,34 +73,59 @@ def _update(root: str, per_second: bool):
 
     def write(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        lines = batch.withColumn("hour", F.expr(HOUR))
-        lines.write.mode("overwrite").partitionBy("hour").parquet(f"{root}/lines/epoch={epoch_id}")
-        staged = spark.read.schema(
-            f"{_ddl(FEED_LINES_SCHEMA)}, epoch bigint, hour bigint"
-        ).parquet(f"{root}/lines")
+        lines = batch.withColumn("hour", F.expr(HOUR)).withColumn("epoch", F.lit(epoch_id).cast("bigint"))
+        _replace_partitions(lines, f"{root}/lines", "hour", "epoch")
         # At most one value for each hour that the feed covers.
-        touched = [
-            r["hour"] for r in staged.where(F.col("epoch") == epoch_id).select("hour").distinct().collect()
-        ]
+        touched = [r["hour"] for r in lines.select("hour").distinct().collect()]
         if not touched:
             return
-        lines = staged.where(F.col("hour").isin(touched)).dropDuplicates(["hour", "line_id"])
-        counts = batch_word_counts(lines) if per_second else word_totals(lines, "hour")
+        staged = (
+            spark.read.schema(f"{_ddl(FEED_LINES_SCHEMA)}, hour bigint, epoch bigint")
+            .option("basePath", f"{root}/lines")
+            .parquet(*[f"{root}/lines/hour={hour}" for hour in touched])
+            .where(F.col("epoch") <= epoch_id)
+        )
         if per_second:
+            counts = batch_word_counts(staged.dropDuplicates(["hour", "line_id"]))
             counts = counts.withColumn("hour", F.expr(HOUR.replace("received_at", "batch_start")))
-        (
-            counts.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("hour")
-            .parquet(f"{root}/counts")
-        )
-        if not per_second:
-            totals = spark.read.parquet(f"{root}/counts").groupBy("word").agg(F.sum("count").alias("count"))
-            totals.write.mode("overwrite").parquet(f"{root}/totals")
+            _replace_partitions(counts, f"{root}/counts", "hour")
+        else:
+            _add_totals(spark, root, staged, epoch_id)
 
     return write
 
 
+def _replace_partitions(rows: DataFrame, path: str, *keys: str) -> None:
+    """Write ``rows`` in place of the partitions that they belong to, in few files each."""
+    (
+        rows.hint("rebalance", *keys)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*keys)
+        .parquet(path)
+    )
+
+
+def _add_totals(spark: SparkSession, root: str, staged: DataFrame, epoch_id: int) -> None:
+    """Add the words of this micro-batch's new lines to the totals.
+
+    Two tables take turns, so the totals before the micro-batch stay readable until the
+    next one.
+    """
+    first = staged.groupBy("hour", "line_id").agg(
+        F.min("epoch").alias("epoch"), F.min_by("value", "epoch").alias("value")
+    )
+    added = word_totals(first.where(F.col("epoch") == epoch_id))
+    tables = [_published(spark, f"{root}/totals-{i}", TOTALS).where(F.col("epoch") < epoch_id) for i in range(2)]
+    # The time of each table; a table that an unfinished attempt has written counts as empty.
+    times = [t.agg(F.coalesce(F.max("epoch"), F.lit(-1))).first()[0] for t in tables]
+    last = int(times[1] > times[0])
+    totals = tables[last].select("word", "count").unionByName(added)
+    totals = totals.groupBy("word").agg(F.sum("count").alias("count"))
+    totals = totals.withColumn("epoch", F.lit(epoch_id).cast("bigint"))
+    totals.write.mode("overwrite").parquet(f"{root}/totals-{1 - last}")
+
+
 def _ddl(schema) -> str:
     return schema if isinstance(schema, str) else ", ".join(
         f"{f.name} {f.dataType.simpleString()}" for f in schema
@@ -139,4 +168,7 @@ def published_batch_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def published_totals(spark: SparkSession, root: str) -> DataFrame:
-    return _published(spark, f"{root}/totals", "word string, count bigint")
+    tables = [_published(spark, f"{root}/totals-{i}", TOTALS) for i in range(2)]
+    both = tables[0].unionByName(tables[1])
+    newest = both.agg(F.max("epoch")).first()[0]
+    return both.where(F.col("epoch") == newest).select("word", "count")

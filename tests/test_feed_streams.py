@@ -32,3 +32,15 @@ def test_files_in_any_order_with_restart(spark, scratch_dir):
         assert {r["word"]: r["count"] for r in totals.collect()} == want
         counts = stream_jobs.stream_batch_word_counts_run(spark, scratch_dir, scratch_dir + "/b").collect()
         assert len(counts) == len(seconds) and sum(r["count"] for r in counts) == sum(want.values())
+
+
+def test_repeated_and_empty_batches_keep_totals(spark, scratch_dir):
+    from reelstack.streaming.word_counts import _update, published_totals
+
+    take, lines = _update(scratch_dir, per_second=False), feed()
+    frame = spark.createDataFrame(lines, SCHEMA)
+    first, rest = frame.where("line_id < 90"), frame.where("line_id >= 70")
+    for epoch, batch in ((0, first), (0, first), (1, frame.limit(0)), (2, rest), (2, rest), (4, first)):
+        take(batch, epoch)
+    want = Counter(w for _, _, _, v in lines[:200] for w in v.split(" "))
+    assert {r["word"]: r["count"] for r in published_totals(spark, scratch_dir).collect()} == want
