@@ -3,7 +3,8 @@
 The encoder is a Viterbi search for the segmentation with the best total piece
 score. It reads a text as a stream: only boundaries within one longest piece of
 the current character are kept, and ids are written out as soon as all surviving
-paths run through the same boundary. Characters outside the vocabulary become
+paths run through the same boundary. Scores are log-probabilities; vocabularies built by
+merges have none, and get them from the order of the merges. Characters outside the vocabulary become
 their UTF-8 bytes, so decoding always gives back the exact text.
 """
 
@@ -12,6 +13,7 @@ from __future__ import annotations
 import re
 from array import array
 from collections.abc import Iterator
+from math import log
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +29,9 @@ LOWEST = float("-inf")
 #: Chunks whose ids are remembered by each worker process; the memory is emptied when full.
 CACHED_CHUNKS = 500_000
 LONGEST_CACHED = 48
+#: Offset of Zipf's law: the piece of the n-th merge has a probability in proportion to
+#: 1 / (n + ZIPF_OFFSET). Between 100 and 1,000 it changes few ids.
+ZIPF_OFFSET = 100
 
 _codecs: dict[str, PieceCodec] = {}
 
@@ -46,7 +51,10 @@ class PieceCodec(dict):
         self.byte_ids = [0] * 256
         pieces: dict[str, tuple[float, tuple[int, ...]]] = {}
         self.decoded: list[bytes] = []
-        for i in range(model.get_piece_size()):
+        given = [model.get_score(i) for i in range(model.get_piece_size())]
+        # The scores of a vocabulary built by merges number them: 0, -1, -2 and so on.
+        merged = all(score <= 0 and score.is_integer() for score in given)
+        for i, score in enumerate(given):
             piece = model.id_to_piece(i)
             raw = piece.replace(SPACE, " ").encode()
             if model.is_byte(i):
@@ -55,7 +63,7 @@ class PieceCodec(dict):
             elif model.is_control(i) or model.is_unknown(i):
                 raw = b""
             elif CHUNK.fullmatch(piece.replace(SPACE, " ")):
-                pieces[piece] = (model.get_score(i), (i,))
+                pieces[piece] = (-log(ZIPF_OFFSET - score) if merged else score, (i,))
             self.decoded.append(raw)
         self.longest = max(map(len, pieces))
         #: The pieces as a tree: sign -> (signs that follow, score, ids), without ids

@@ -6,6 +6,7 @@ import os
 import random
 
 import pytest
+import sentencepiece
 
 from reelstack.llm import (
     decontamination,
@@ -209,6 +210,15 @@ def test_streaming_search_is_optimal():
         assert sum(scores[i] for i in codec.viterbi(text)) == pytest.approx(best[-1])
 
 
+def test_common_words_have_the_ids_of_the_library(spark, sf0001):
+    library = sentencepiece.SentencePieceProcessor(model_file=tokenizer_path())
+    codec = pieces.codec(tokenizer_path())
+    text = "The governments of the world have often said that this is a good idea."
+    assert codec.encode(text).tolist() == library.encode(text)
+    texts = [r["text"] or "" for r in spark.read.parquet(sf0001 + "/documents.parquet").collect()]
+    assert sum(len(codec.encode(t)) for t in texts) <= sum(len(library.encode(t)) for t in texts)
+
+
 def test_runs_of_spaces_take_the_best_pieces():
     codec = pieces.codec(tokenizer_path())
     one = len(codec.encode("if x:\n word"))
