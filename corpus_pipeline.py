@@ -16,14 +16,20 @@ from reelstack.llm.queries import read_table, tokenizer_path
 from reelstack.session import ensure_checkpoint_dir
 
 
+def _without(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """The documents whose doc_id is not in ``found``, whatever their other columns are called."""
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col("doc_id").alias("own_id"))
+    ids = found.select(F.col("doc_id").alias("found_id")).distinct()
+    return rows.join(ids, F.expr("own_id <=> found_id"), "left_anti").select("row.*")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Leave out the documents that are scored as toxic.
 
-    Documents that share an id go together if any of them is toxic.
+    Documents that share an id, or have none, go together if any of them is toxic.
     """
     scored = toxicity.score_toxicity(docs, read_table(spark, tables_dir, "labels"))
-    rejected = scored.where("predicted = 1").select(F.col("doc_id").alias("rejected_id")).distinct()
-    return docs.join(rejected, F.expr("doc_id <=> rejected_id"), "left_anti")
+    return _without(docs, scored.where("predicted = 1"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -48,10 +54,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Leave out the documents that contain benchmark items."""
-    leaks = decontamination.find_contaminated(docs, read_table(spark, tables_dir, "benchmark"))
-    leaked = leaks.select(F.col("doc_id").alias("leaked_id")).distinct()
-    return docs.join(leaked, F.expr("doc_id <=> leaked_id"), "left_anti")
+    """Leave out the documents that contain benchmark items.
+
+    Missing texts contain none. Documents that share an id, or have none, go together.
+    """
+    return _without(docs, decontamination.find_contaminated(docs, read_table(spark, tables_dir, "benchmark")))
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
