@@ -375,6 +375,8 @@ def test_pipeline_stages(spark):
 
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
+    # Names that the stages use themselves.
+    docs = docs.selectExpr("*", "1 as found_id", "2 as own_id", "3 as row", "4 as predicted", "5 as kept_id")
     columns = docs.columns
     for _, stage in corpus_pipeline.STAGES[:-1]:
         before = docs.count()
