@@ -77,4 +77,9 @@ JOBS = {
     "recommendation_backtest": recommend_jobs.recommendation_backtest,
     "ranked_recommendations": recommend_jobs.ranked_recommendations,
     "upload_stream_merge": recommend_jobs.upload_stream_merge,
+    "item_based_recommendations": recommend_jobs.item_based_recommendations,
+    "catalog_item_vectors": recommend_jobs.catalog_item_vectors,
+    "rating_predictions": recommend_jobs.rating_predictions,
+    "user_profile_refresh": recommend_jobs.user_profile_refresh,
+    "user_rating_history_export": split_jobs.user_rating_history_export,
 }
