@@ -1,9 +1,10 @@
 """Quality rules from how a public tokenizer sees a text.
 
 Natural text in a language costs a typical number of characters per token, needs
-few byte-fallback tokens and spreads over many tokens. For every language the
-rules take the quartiles of these measures over all documents, and reject texts
-that lie far outside them. Plain counts (symbols, repeated lines and words) are
+few byte-fallback tokens and spreads over many tokens, more so the longer it is. For
+every language and length the rules take the quartiles of these measures over all
+documents, and reject texts that lie far outside them: random letters, encoded data,
+tables and lists of symbols. Plain counts (symbols, repeated lines and words) are
 reported beside them.
 """
 
@@ -19,9 +20,13 @@ from reelstack.llm.text import Texts, Words, map_texts, mix, stored
 
 SYMBOLS = np.isin(np.arange(256), [ord(c) for c in "#*$%&|<>"])
 #: Distance from the nearer quartile, in quartile ranges, beyond which a text is rejected.
-FENCE = 4.0
-#: Least quartile range of each measure, so that uniform corpora reject nothing by rounding.
-LEAST_RANGE = {"chars_per_token": 0.25, "byte_share": 0.02, "token_entropy": 0.5}
+FENCE = 2.0
+#: Least quartile range of each measure, so that uniform corpora reject nothing by chance.
+LEAST_RANGE = {"chars_per_token": 0.05, "byte_share": 0.02, "token_entropy": 0.25}
+#: Fewer documents than this have no quartiles of their own.
+LEAST_DOCUMENTS = 50
+#: Stands for texts of all lengths.
+ANY_LENGTH = -1
 #: Texts with fewer tokens are too short for the measures to tell anything.
 LEAST_TOKENS = 50
 CACHED_WORDS = 500_000
@@ -121,8 +126,10 @@ def score_quality(
 
     ``kept`` is false for texts under 50 words, texts of which over half the words
     stand in repeated three-word windows, and texts outside the bands of their
-    language. Missing texts count as empty; documents without a language form a
-    group of their own; repeated rows give repeated results.
+    language and length. Bands need 50 documents: rare lengths are held against the
+    whole language, and rare languages against nothing. Missing texts count as empty;
+    documents without a language form a group of their own; repeated rows give repeated
+    results; other columns are ignored.
     """
     rows = docs.selectExpr(
         f"`{id_column}` as doc_id",
@@ -139,22 +146,29 @@ def score_quality(
         ),
         "quality",
     )
+    # Lengths are told apart by powers of two.
+    measured = measured.withColumn("length", F.floor(F.log2(F.greatest("n_tokens", F.lit(1)))).cast("int"))
     # Written first, so that Spark knows its size and sends it to the rows if it is small.
     bands = stored(
         measured.where(F.col("n_tokens") >= LEAST_TOKENS)
-        .groupBy("lang")
-        .agg(*[F.percentile_approx(m, [0.25, 0.75], 1000).alias(f"{m}_q") for m in LEAST_RANGE]),
+        .withColumn("length", F.explode(F.array("length", F.lit(ANY_LENGTH))))
+        .groupBy("lang", "length")
+        .agg(F.count("*").alias("n"), *[F.percentile_approx(m, [0.25, 0.75], 1000).alias(m) for m in LEAST_RANGE])
+        .where(F.col("n") >= LEAST_DOCUMENTS),
         "bands",
     )
+    own = bands.select("lang", "length", F.struct(*LEAST_RANGE).alias("own"))
+    whole = bands.where(F.col("length") == ANY_LENGTH).select("lang", F.struct(*LEAST_RANGE).alias("whole"))
     outside = F.lit(False)
     for measure, least in LEAST_RANGE.items():
-        low, high = F.col(f"{measure}_q")[0], F.col(f"{measure}_q")[1]
-        reach = FENCE * F.greatest(high - low, F.lit(least))
-        outside = outside | ~F.col(measure).between(low - reach, high + reach)
+        band = F.coalesce(F.col("own")[measure], F.col("whole")[measure])
+        reach = FENCE * F.greatest(band[1] - band[0], F.lit(least))
+        outside = outside | ~F.col(measure).between(band[0] - reach, band[1] + reach)
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     judged = (F.col("n_tokens") >= LEAST_TOKENS) & outside
     return (
-        measured.join(bands, "lang", "left")
+        measured.join(own, ["lang", "length"], "left")
+        .join(whole, "lang", "left")
         .withColumn("base_failed", failed)
         .withColumn("kept", ~(failed | F.coalesce(judged, F.lit(False))))
         .select(
