@@ -22,9 +22,6 @@ from pyspark.sql import DataFrame
 from reelstack.llm.text import LETTERS_AND_DIGITS, Texts, map_texts
 
 WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
-#: Every phrase and template holds one of these; other texts need no matching.
-KEYS = re.compile(rb"licens|permission|redistribution|\bcc\b")
-
 #: Phrases that name a licence, and the label each gives.
 PHRASES = {
     "mit license": "mit",
@@ -32,7 +29,36 @@ PHRASES = {
     "general public license": "gpl",
 }
 
-#: Licence wording with its optional and replaceable regions, by label.
+BSD_GRANT = (
+    "Redistribution and use in source and binary forms, with or without modification, are"
+    " permitted provided that the following conditions are met:"
+    " <<optional:1.>> Redistributions of source code must retain the above copyright notice, this"
+    " list of conditions and the following disclaimer."
+    " <<optional:2.>> Redistributions in binary form must reproduce the above copyright notice, this"
+    " list of conditions and the following disclaimer in the documentation and/or other materials"
+    " provided with the distribution."
+)
+BSD_ADVERTISING = (
+    " <<optional:3.>> All advertising materials mentioning features or use of this software must"
+    " display the following acknowledgement: This product includes software developed by <<var:12>>"
+)
+BSD_NAMES = (
+    " Neither the name of <<var:12>> nor the names of its contributors may be used to endorse or"
+    " promote products derived from this software without specific prior written permission."
+)
+BSD_DISCLAIMER = (
+    " This software is provided by <<var:12>> \"as is\" and any express or implied warranties,"
+    " including, but not limited to, the implied warranties of merchantability and fitness for a"
+    " particular purpose are disclaimed. In no event shall <<var:12>> be liable for any direct,"
+    " indirect, incidental, special, exemplary, or consequential damages (including, but not"
+    " limited to, procurement of substitute goods or services; loss of use, data, or profits; or"
+    " business interruption) however caused and on any theory of liability, whether in contract,"
+    " strict liability, or tort (including negligence or otherwise) arising in any way out of the"
+    " use of this software, even if advised of the possibility of such damage."
+)
+
+#: Licence wording with its optional and replaceable regions, by label. Whole licences run to
+#: the end of their mandatory wording; the others are notices that name a licence.
 TEMPLATES = {
     "mit-text": (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of"
@@ -42,27 +68,43 @@ TEMPLATES = {
         " Software is furnished to do so, subject to the following conditions: The above"
         " copyright notice and this permission notice <<optional:(including the next paragraph)>>"
         " shall be included in all copies or substantial portions of the Software."
+        " The Software is provided \"as is\", without warranty of any kind, express or implied,"
+        " including but not limited to the warranties of merchantability, fitness for a particular"
+        " purpose and noninfringement. In no event shall <<var:12>> be liable for any claim, damages"
+        " or other liability, whether in an action of contract, tort or otherwise, arising from, out"
+        " of or in connection with the Software or the use or other dealings in the Software."
     ),
     "isc-text": (
         "Permission to use, copy, modify, and<<optional:/or>> distribute this software for any"
         " purpose with or without fee is hereby granted, provided that the above copyright notice"
         " and this permission notice appear in all copies."
+        " The software is provided \"as is\" and <<var:12>> disclaims all warranties with regard to"
+        " this software including all implied warranties of merchantability and fitness. In no event"
+        " shall <<var:12>> be liable for any special, direct, indirect, or consequential damages or any"
+        " damages whatsoever resulting from loss of use, data or profits, whether in an action of"
+        " contract, negligence or other tortious action, arising out of or in connection with the use"
+        " or performance of this software."
     ),
-    "bsd-text": (
-        "Redistribution and use in source and binary forms, with or without modification, are"
-        " permitted provided that the following conditions are met:"
-    ),
+    "bsd-2-clause": BSD_GRANT + BSD_DISCLAIMER,
+    "bsd-3-clause": BSD_GRANT + " <<optional:3.>>" + BSD_NAMES + BSD_DISCLAIMER,
+    "bsd-4-clause": BSD_GRANT + BSD_ADVERTISING + " <<optional:4.>>" + BSD_NAMES + BSD_DISCLAIMER,
     "apache-2.0": (
         "Licensed under the Apache License, Version 2.0 <<optional:(the \"License\"); you may not"
         " use this file except in compliance with the License.>>"
     ),
     "gpl-notice": (
-        "<<var:8>> is free software: you can redistribute it and/or modify it under the"
+        "is free software: you can redistribute it and/or modify it under the"
         " terms of the GNU <<optional:Lesser>> General Public License as published by the Free"
         " Software Foundation"
     ),
-    "gpl-3.0": "GNU General Public License <<optional:as published by the FSF>> version 3",
-    "gpl-2.0": "GNU General Public License <<optional:as published by the FSF>> version 2",
+    "gpl-3.0": (
+        "GNU General Public License <<optional:as published by the FSF>>"
+        " <<optional:as published by the Free Software Foundation>> <<optional:either>> version 3"
+    ),
+    "gpl-2.0": (
+        "GNU General Public License <<optional:as published by the FSF>>"
+        " <<optional:as published by the Free Software Foundation>> <<optional:either>> version 2"
+    ),
     "mit-grant": "<<optional:Released>> under the <<optional:terms of the>> MIT License",
     "cc-by-nc-4.0": "CC BY NC 4.0",
     "cc-by-4.0": "CC BY 4.0",
@@ -89,12 +131,12 @@ class Template:
         self.words: list[bytes] = []
         self.jumps: dict[int, int] = {}
         self.free: dict[int, int] = {}
-        self.mandatory = 0
+        mandatory: list[bytes] = []
         at = 0
         for region in [*REGION.finditer(markup), None]:
             plain = _words(markup[at : region.start() if region else None])
             self.words += plain
-            self.mandatory += len(plain)
+            mandatory += plain
             if region is None:
                 break
             at = region.end()
@@ -103,8 +145,8 @@ class Template:
             elif inner := _words(region[2]):
                 self.jumps[len(self.words)] = len(self.words) + len(inner)
                 self.words += inner
-        # A leading free region accepts any words, so matching begins behind it.
-        self.free.pop(0, None)
+        # The longest mandatory word is likely the rarest; texts without it cannot match.
+        self.key = max(mandatory, key=len)
         self.heads = {self.words[i] for i in self._closure({0: 0}) if i < len(self.words)}
 
     def _closure(self, states: dict[int, int]) -> dict[int, int]:
@@ -139,27 +181,31 @@ class Template:
 
 
 @cache
-def _compiled() -> tuple[dict[str, Template], dict[bytes, list[str]], list]:
+def _compiled() -> tuple[dict[str, Template], list, dict[bytes, list[str]], re.Pattern]:
+    """Templates by label, phrases, the labels of each key word, and the pattern of these words."""
     templates = {label: Template(markup) for label, markup in TEMPLATES.items()}
-    heads: dict[bytes, list[str]] = {}
-    for label, template in templates.items():
-        for word in template.heads:
-            heads.setdefault(word, []).append(label)
     phrases = [(_words(phrase), label) for phrase, label in PHRASES.items()]
-    return templates, heads, phrases
-
-
-NOTHING = (0, None, None, frozenset(), frozenset(), 0.0)
+    keys: dict[bytes, list[str]] = {phrase[-1]: [] for phrase, _ in phrases}
+    for label, template in templates.items():
+        keys.setdefault(template.key, []).append(label)
+    return templates, phrases, keys, re.compile(b"|".join(map(re.escape, keys)))
 
 
 def scan(text: bytes) -> tuple[int, int | None, int | None, set[str], set[str], float]:
-    """Phrase places, their first and last word, labels and score of one text.
+    """Phrase places, their first and last word, labels and score of one lower-case text.
 
     The score is 1 for an accepted template, else the share of the best-matching
-    template's words that were read in order, at most 0.9.
+    template's words that were read in order, at most 0.9. Only templates whose key word
+    stands in the text are tried.
     """
-    templates, heads, phrases = _compiled()
+    templates, phrases, keys, pattern = _compiled()
+    if not pattern.search(text):
+        return 0, None, None, set(), set(), 0.0
     words = WORD.findall(text)
+    heads: dict[bytes, list[str]] = {}
+    for label in [label for key in keys.keys() & set(words) for label in keys[key]]:
+        for word in templates[label].heads:
+            heads.setdefault(word, []).append(label)
     places: list[int] = []
     named: set[str] = set()
     found: set[str] = set()
@@ -197,7 +243,7 @@ def scan_licenses(docs: DataFrame, id_column: str = "doc_id", text_column: str =
         rows = []
         for low, high in zip(at[:-1], at[1:], strict=True):
             text = data[low:high]
-            n, first, last, named, found, score = scan(text) if KEYS.search(text) else NOTHING
+            n, first, last, named, found, score = scan(text)
             rows.append((n, first, last, ",".join(sorted(named)), ",".join(sorted(named | found)), score))
         columns = list(zip(*rows, strict=True))
         kinds = [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string(), pa.float64()]

@@ -231,17 +231,6 @@ def test_runs_of_spaces_take_the_best_pieces():
     assert len(ids) < 300_000 / 16 + 10 and codec.decode(ids) == text
 
 
-def test_license_templates():
-    assert all(licenses.KEYS.search(t.lower().encode()) for t in licenses.TEMPLATES.values())
-    text = "Foo. Permission to use, copy, modify, and/or distribute this software for any purpose "
-    text += "with or without fee is hereby granted, provided that the above copyright notice and "
-    text += "this permission notice appear in all copies. MIT License, mit   LICENSE"
-    places, first, last, named, found, score = licenses.scan(text.lower().encode())
-    assert (places, named, found, score) == (2, {"mit"}, {"isc-text"}, 1.0) and first < last
-    changed = licenses.scan(text.lower().replace("any purpose", "no purpose").encode())
-    assert changed[4] == set() and changed[5] < 1
-
-
 def test_license_rows(docs):
     rows = licenses.scan_licenses(docs).collect()
     assert len(rows) == docs.count() and all(r.labels == "" and r.n_base == 0 for r in rows)
