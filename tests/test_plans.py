@@ -46,3 +46,11 @@ def test_history_frames_are_chunked(spark, sf001):
     ]
     assert ("userId", "_chunk") in keys
     assert ("userId", "_blk") in keys
+
+
+def test_ratings_are_shuffled_once_for_their_history(spark, sf001):
+    """Item vectors travel only to the chunks, and no frame is gathered as a list."""
+    plan = _plan(graph_jobs.fm_interaction_terms(spark, sf001))
+    carrying = re.findall(r"Exchange\nInput \[\d+\]: \[[^\]]*_own#[^\]]*\]\nArguments: hashpartitioning\(([^)]*)\)", plan)
+    assert carrying and all("_chunk" in keys for keys in carrying)
+    assert "collect_list" not in plan
