@@ -3,7 +3,10 @@ the feature and graph plans stay in the JVM (no Python evaluation)."""
 
 import re
 
+from reelstack.operators.samples import current_user_features
 from reelstack.plans import feature_jobs, graph_jobs, ratings_jobs
+from reelstack.plans.common import load_valid
+from reelstack.sources import tables
 
 
 def _plan(df) -> str:
@@ -54,3 +57,8 @@ def test_ratings_are_shuffled_once_for_their_history(spark, sf001):
     carrying = re.findall(r"Exchange\nInput \[\d+\]: \[[^\]]*_own#[^\]]*\]\nArguments: hashpartitioning\(([^)]*)\)", plan)
     assert carrying and all("_chunk" in keys for keys in carrying)
     assert "collect_list" not in plan
+
+
+def test_profiles_shuffle_only_the_latest_ratings(spark, sf001):
+    valid, movies = load_valid(spark, sf001), tables.read_movies(spark, sf001)
+    assert "WindowGroupLimit" in _plan(current_user_features(valid, movies))
