@@ -148,6 +148,30 @@ def test_chunked_frames_equal_single_chunk(spark):
     assert small.count() == valid.count() - 2 * 3
 
 
+def test_history_is_read_in_batches(spark):
+    """Frames reach back over the batches in which a long history is read."""
+    valid = ratings_df(spark, [(u, i % 50, 4.0 if i % 3 else 1.0, i) for u in (1, 2) for i in range(300)])
+    movies = movies_df(spark, [(i, f"M{i} (19{50 + i % 50})", f"g{i % 7}|g{i % 5}") for i in range(50)])
+    whole = S.rating_feature_rows(valid, movies).select(*S.SAMPLE_COLUMNS).collect()
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, 7)
+    try:
+        in_parts = S.rating_feature_rows(valid, movies).select(*S.SAMPLE_COLUMNS).collect()
+    finally:
+        spark.conf.set(size, before)
+    assert sorted(in_parts) == sorted(whole) and len(whole) == 2 * 298
+    assert max(r["userRatingCnt"] for r in whole) == 100
+
+
+def test_features_need_no_window_over_the_history(spark):
+    """Window functions keep a whole chunk of wide rows in memory, one reading a batch."""
+    valid, movies = ratings_df(spark, [(1, 1, 4.0, 1)]), movies_df(spark, [(1, "A (2000)", "Drama")])
+    for rows in (S.rating_feature_rows(valid, movies), S.ctr_numeric_features(valid, movies)):
+        plan = rows._jdf.queryExecution().optimizedPlan().toString()
+        assert not [line for line in plan.splitlines() if "Window [" in line and "_chunk" in line]
+
+
 def test_liked_slots_oldest_and_recent(spark):
     rows = [(1, i, 4.0, i) for i in range(1, 8)] + [(1, 99, 2.0, 100)]
     out = S.liked_movie_slots(ratings_df(spark, rows)).where("movieId = 99").first()
