@@ -3,9 +3,11 @@ the feature and graph plans stay in the JVM (no Python evaluation)."""
 
 import re
 
+from reelstack.operators import graph
 from reelstack.operators.samples import current_user_features
 from reelstack.plans import feature_jobs, graph_jobs, ratings_jobs
 from reelstack.plans.common import load_valid
+from reelstack.session import cut_lineage
 from reelstack.sources import tables
 
 
@@ -62,3 +64,21 @@ def test_ratings_are_shuffled_once_for_their_history(spark, sf001):
 def test_profiles_shuffle_only_the_latest_ratings(spark, sf001):
     valid, movies = load_valid(spark, sf001), tables.read_movies(spark, sf001)
     assert "WindowGroupLimit" in _plan(current_user_features(valid, movies))
+
+
+def test_neighbours_in_sequences_need_no_join_by_position(spark, sf001):
+    plan = _plan(graph.adjacent_pairs(load_valid(spark, sf001)))
+    assert "lpos" not in plan and "SortMergeJoin Inner" not in plan
+
+
+def test_walks_do_not_shuffle_the_edges_in_every_step(spark, monkeypatch):
+    edges = spark.createDataFrame([(1, 2, 1), (2, 1, 1)], "src long, dst long, cnt long")
+    plans = []
+    monkeypatch.setattr(graph, "cut_lineage", lambda df: plans.append(_plan(df)) or cut_lineage(df))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        graph.random_walks(edges, num_walks=4, length=3).collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    steps = plans[2:]
+    assert len(steps) == 3 and not any("hashpartitioning" in plan for plan in steps)
