@@ -82,3 +82,9 @@ def test_walks_do_not_shuffle_the_edges_in_every_step(spark, monkeypatch):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     steps = plans[2:]
     assert len(steps) == 3 and not any("hashpartitioning" in plan for plan in steps)
+
+
+def test_only_needed_columns_of_stored_rows_are_read(spark):
+    rows = cut_lineage(spark.range(10).selectExpr("id", "id * 2 as twice", "cast(id as string) as text"))
+    assert re.search(r"ReadSchema: struct<twice:bigint>", _plan(rows.select("twice")))
+    assert rows.count() == 10
