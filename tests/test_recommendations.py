@@ -11,6 +11,7 @@ from reelstack.operators.cooccurrence import cooccurrence_counts
 from reelstack.operators.encoders import genre_columns, movie_genre_counts
 from reelstack.operators.recommend import backtest, recall_movies
 from reelstack.plans.recommend_jobs import rank_candidates, upload_stream_merge_run
+from reelstack.streaming import rating_merge
 
 RATINGS = "userId long, movieId long, rating double, timestamp long"
 VECTORS = "movieId long, emb array<float>"
@@ -135,3 +136,14 @@ def test_genres_that_differ_in_case_have_columns_of_their_own(spark, scratch_dir
     movie_genre_counts(movies, genres).write.parquet(scratch_dir + "/counts")
     row = spark.read.parquet(scratch_dir + "/counts").first()
     assert [row[genre_columns(genres)[g]] for g in genres] == [2] + [1] * (len(genres) - 1)
+
+
+def test_first_load_of_the_log_has_nothing_to_compare_with(spark, scratch_dir, monkeypatch):
+    rows = [(1, 2, 4.0, 10), (1, 2, 4.0, 10), (2, 3, 0.5, 9_000_000), (2, 3, 7.0, 5)]
+    spark.createDataFrame(rows, RATINGS).write.parquet(f"{scratch_dir}/tables/ratings.parquet")
+    with monkeypatch.context() as patch:
+        patch.setattr(rating_merge, "add_missing", None)
+        rating_merge.load_log(spark, f"{scratch_dir}/tables", scratch_dir)
+    expected = [(1, 2, 4.0, 10, False, 0), (2, 3, 0.5, 9_000_000, False, 3)]
+    merged = rating_merge.merged_ratings(spark, f"{scratch_dir}/ratings")
+    assert sorted(map(tuple, merged.collect())) == expected
