@@ -2,6 +2,8 @@
 
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -14,6 +16,7 @@ from reelstack.operators import ctr_features as C
 from reelstack.operators import embeddings as EM
 from reelstack.operators import encoders as E
 from reelstack.operators import graph as G
+from reelstack.operators import history as H
 from reelstack.operators import items as I
 from reelstack.operators import samples as S
 from reelstack.operators.ratings import valid_ratings
@@ -104,6 +107,16 @@ def test_favourite_genres_do_not_depend_on_how_they_are_counted(spark, sf001, mo
     assert counted.exceptAll(listed).isEmpty() and counted.count() == listed.count() > 0
 
 
+def test_genres_are_counted_in_short_stretches(monkeypatch):
+    lengths, plain = [], H.most_frequent
+    monkeypatch.setattr(H, "most_frequent", lambda *args: lengths.append(len(args[3])) or plain(*args))
+    lists = pa.array([["a", "b"] if i % 3 else ["c"] for i in range(5_000)])
+    starts = np.maximum(np.arange(5_000) - 100, 0)
+    found = H.History(tokens="genres")._frequent(lists, np.ones(5_000, bool), starts, 0)
+    assert max(lengths) <= 1_000 and sum(lengths) == 5_000
+    assert [column[4_999].as_py() for column in found] == ["a", "b", "c", None, None]
+
+
 def test_pieces_of_a_sequence_overlap(spark):
     valid = ratings_df(spark, [(1, i, 4.0, i) for i in range(12)])
     pieces = G.sequence_chunks(valid, max_length=6, overlap=2).orderBy("piece").collect()
