@@ -4,8 +4,10 @@ plain versions on small made-up tables."""
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from reelstack.operators import cooccurrence
 from reelstack.operators.best_items import ItemIndex, best_items
 from reelstack.operators.cooccurrence import cooccurrence_counts
 from reelstack.operators.encoders import genre_columns, movie_genre_counts
@@ -79,6 +81,27 @@ def test_cooccurrence_within_a_day(spark):
         assert got == want
 
 
+def test_pairs_of_movies_are_counted_where_they_are_found(spark, capsys):
+    valid = spark.createDataFrame([(u, m, 4.0, m) for u in (1, 2) for m in range(9)], RATINGS)
+    cooccurrence_counts(valid).explain()
+    # Only likes are shuffled.
+    shuffles = [line for line in capsys.readouterr().out.splitlines() if "Exchange" in line]
+    assert shuffles and not any("movie_a" in line for line in shuffles)
+
+
+def test_pairs_counted_a_few_at_a_time_add_up(monkeypatch):
+    draw = np.random.default_rng(6)
+    rows = pa.table({c: draw.integers(0, n, 300) for c, n in (("userId", 9), ("timestamp", 500), ("movieId", 12))})
+    rows = rows.append_column("fans", rows["movieId"])
+    found = []
+    for at_once in (1, 40, 1 << 20):
+        monkeypatch.setattr(cooccurrence, "PAIRS_AT_ONCE", at_once)
+        likes = cooccurrence._Likes(rows, np.arange(9), 511)
+        parts = [np.stack(x, axis=1) for x in cooccurrence._common_users(likes, likes, 9, 10)]
+        found.append(np.concatenate(parts).tolist())
+    assert found[0] == found[1] == found[2] and len(found[0]) > 100
+
+
 def test_backtest_counts_hits(spark):
     vectors = spark.createDataFrame([(m, [float(m == 1), float(m)]) for m in range(1, 60)], VECTORS)
     train = [(1, 2, 4.0, 1), (1, 3, 2.0, 2), (2, 5, 4.0, 3), (2, 5, 3.0, 4), (3, 99, 4.0, 5)]
