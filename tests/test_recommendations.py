@@ -11,6 +11,7 @@ from reelstack.operators import cooccurrence
 from reelstack.operators.best_items import ItemIndex, best_items
 from reelstack.operators.cooccurrence import cooccurrence_counts
 from reelstack.operators.encoders import genre_columns, movie_genre_counts
+from reelstack.operators.item_based import movie_neighbours
 from reelstack.operators.recommend import backtest, recall_movies
 from reelstack.plans.recommend_jobs import rank_candidates, upload_stream_merge_run
 from reelstack.streaming import rating_merge
@@ -89,6 +90,19 @@ def test_pairs_of_movies_are_counted_where_they_are_found(spark, capsys):
     assert shuffles and not any("movie_a" in line for line in shuffles)
 
 
+def test_closest_movies_come_from_all_blocks(spark):
+    draw = random.Random(4)
+    rows = [(u, draw.randrange(50), 4.0, draw.randrange(200_000)) for u in range(40) for _ in range(9)]
+    valid = spark.createDataFrame(rows, RATINGS).distinct()
+    fans = {m: len({u for u, x, *_ in rows if x == m}) for m in range(50)}
+    near = {}
+    for r in cooccurrence_counts(valid).collect():
+        for a, b in ((r["movie_a"], r["movie_b"]), (r["movie_b"], r["movie_a"])):
+            near.setdefault(a, []).append((-2 * r["users"] / (fans[a] + fans[b]), b))
+    want = {(a, b, -s) for a, found in near.items() for s, b in sorted(found)[:3]}
+    assert {tuple(r) for r in movie_neighbours(valid, 3).collect()} == want
+
+
 def test_pairs_counted_a_few_at_a_time_add_up(monkeypatch):
     draw = np.random.default_rng(6)
     rows = pa.table({c: draw.integers(0, n, 300) for c, n in (("userId", 9), ("timestamp", 500), ("movieId", 12))})
